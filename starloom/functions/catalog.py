@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Share of the list price a discounted product sells for.
 DISCOUNT_FACTOR = "0.90"
@@ -25,7 +26,7 @@ def register_discount_func(spark: SparkSession) -> None:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _upper(brands: pd.Series) -> pd.Series:
     # str.upper applies full Unicode case mapping ('ß' -> 'SS'); NULL stays NULL.
     return brands.str.upper()

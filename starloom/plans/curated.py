@@ -142,3 +142,38 @@ def product_brand_upper(spark: SparkSession, folder: str) -> DataFrame:
     register_upper_func(spark)
     cleaned = clean_products(feeds.products(spark, folder))
     return cleaned.select("product_id", "brand", F.expr("upper_func(brand)").alias("brand_upper"))
+
+
+# Reference SQL (DuckDB dialect, feed tables as views under their names) ---------------
+CURATED_CUSTOMERS_SQL = """
+SELECT customer_id, email, phone, region_id, signup_date, _source_file, _file_time,
+       string_split(email, '@')[2] AS domains,
+       first_name || ' ' || last_name AS full_name
+FROM customer_feed"""
+
+ORDER_TIMESTAMP_SQL = (
+    "coalesce(try_strptime(order_date, '%Y-%m-%d %H:%M:%S'), "
+    "try_strptime(order_date, '%Y-%m-%d'))"
+)
+
+CURATED_ORDERS_SQL = f"""
+SELECT order_id, customer_id, product_id, {ORDER_TIMESTAMP_SQL} AS order_date,
+       total_amount, quantity, status, channel, ship_postcode, payment_ref,
+       _source_file, _file_time, CAST(year({ORDER_TIMESTAMP_SQL}) AS INTEGER) AS year
+FROM order_feed"""
+
+CURATED_PRODUCTS_SQL = """
+SELECT product_id, product_name, brand, category, price, updated_at, _source_file,
+       _file_time, price * 0.90 AS discounted_price
+FROM product_feed"""
+
+CURATED_REGIONS_SQL = "SELECT region_id, region, _source_file, _file_time FROM region_feed"
+
+CUSTOMERS_PER_DOMAIN_SQL = f"""
+SELECT domains, count(customer_id) AS total_customers
+FROM ({CURATED_CUSTOMERS_SQL}) GROUP BY domains ORDER BY total_customers DESC"""
+
+CUSTOMERS_AT_PROVIDER_SQL = f"""
+SELECT domains AS provider, customer_id, email, domains, full_name, _source_file, _file_time
+FROM ({CURATED_CUSTOMERS_SQL})
+WHERE domains IN ('mailhub.example', 'postbox.example', 'inboxly.example')"""

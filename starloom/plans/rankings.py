@@ -77,3 +77,23 @@ def top_orders_per_year(spark: SparkSession, folder: str, k: int = 3) -> DataFra
     )
     top = keep_top_k(rows, ["year"], "total_amount", k, rank_col="flag", dense=True)
     return top.select("year", "order_id", "customer_id", "total_amount", "flag")
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+def _ranked_orders_sql(fn: str, name: str) -> str:
+    from starloom.plans.curated import CURATED_ORDERS_SQL
+
+    return (
+        f"SELECT *, CAST({fn}() OVER (PARTITION BY year ORDER BY total_amount DESC NULLS LAST) "
+        f"AS INTEGER) AS {name} FROM ({CURATED_ORDERS_SQL})"
+    )
+
+
+ORDERS_DENSE_RANK_BY_YEAR_SQL = _ranked_orders_sql("dense_rank", "flag")
+ORDERS_RANK_BY_YEAR_SQL = _ranked_orders_sql("rank", "rank_flag")
+TOP_ORDERS_PER_YEAR_SQL = f"""
+SELECT year, order_id, customer_id, total_amount, flag FROM (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY year ORDER BY total_amount DESC) AS INTEGER) AS flag
+  FROM ({_ranked_orders_sql('dense_rank', '_unused')})
+  WHERE year IS NOT NULL AND total_amount IS NOT NULL)
+WHERE flag <= 3"""

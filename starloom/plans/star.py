@@ -270,7 +270,126 @@ def product_price_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "END",
-    "START",
-]
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+def latest_sql(source: str, keys: str, order: list[str]) -> str:
+    """Latest row per key with the same deterministic tie-break as the jobs."""
+    by = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (
+        f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY {keys} ORDER BY {by}) AS _rn FROM ({source})) WHERE _rn = 1"
+    )
+
+
+def _star_sql():
+    from starloom.plans.curated import (
+        CURATED_CUSTOMERS_SQL,
+        CURATED_ORDERS_SQL,
+        CURATED_PRODUCTS_SQL,
+    )
+
+    customer_rest = ["_file_time", "email", "phone", "region_id", "signup_date",
+                     "_source_file", "domains", "full_name"]
+    latest = latest_sql(CURATED_CUSTOMERS_SQL, "customer_id", customer_rest)
+    dim = (
+        f"SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS DimCustomerKey, "
+        f"customer_id, email, phone, region_id, signup_date, _source_file, _file_time, domains, "
+        f"full_name, TIMESTAMP '{FULL_LOAD_TIME}' AS create_date, "
+        f"TIMESTAMP '{FULL_LOAD_TIME}' AS update_date FROM ({latest})"
+    )
+    early_src = f"SELECT * FROM ({CURATED_CUSTOMERS_SQL}) WHERE _file_time < TIMESTAMPTZ '{DEFAULT_CUTOFF}+00'"
+    early = latest_sql(early_src, "customer_id", customer_rest)
+    attrs = ["email", "phone", "region_id", "signup_date", "domains", "full_name"]
+    changed = " OR ".join(f"l1.{a} IS DISTINCT FROM l2.{a}" for a in attrs)
+
+    def incremental(changed_only: bool) -> str:
+        upd = (
+            f"CASE WHEN l1.customer_id IS NULL OR {changed} THEN TIMESTAMP '{FULL_LOAD_TIME}' "
+            f"ELSE TIMESTAMP '{EARLY_LOAD_TIME}' END"
+            if changed_only else f"TIMESTAMP '{FULL_LOAD_TIME}'"
+        )
+        return f"""
+WITH l1 AS ({early}), l2 AS ({latest}),
+k1 AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS k FROM l1),
+kn AS (SELECT customer_id, (SELECT count(*) FROM l1) + row_number() OVER (ORDER BY customer_id) AS k
+       FROM l2 WHERE customer_id NOT IN (SELECT customer_id FROM l1))
+SELECT CAST(coalesce(k1.k, kn.k) AS BIGINT) AS DimCustomerKey, l2.customer_id, l2.email, l2.phone,
+       l2.region_id, l2.signup_date, l2._source_file, l2._file_time, l2.domains, l2.full_name,
+       CASE WHEN k1.k IS NOT NULL THEN TIMESTAMP '{EARLY_LOAD_TIME}' ELSE TIMESTAMP '{FULL_LOAD_TIME}' END AS create_date,
+       {upd} AS update_date
+FROM l2 LEFT JOIN k1 ON l2.customer_id = k1.customer_id LEFT JOIN kn ON l2.customer_id = kn.customer_id
+LEFT JOIN l1 ON l2.customer_id = l1.customer_id"""
+
+    validated = (
+        f"SELECT * FROM ({CURATED_PRODUCTS_SQL}) "
+        "WHERE product_id IS NOT NULL AND product_name IS NOT NULL"
+    )
+    versions = latest_sql(
+        f"SELECT * FROM ({validated}) WHERE updated_at IS NOT NULL",
+        "product_id, updated_at",
+        ["_file_time", "product_name", "brand", "category", "price", "_source_file", "discounted_price"],
+    )
+    history = (
+        f"SELECT *, updated_at AS __START_AT, lead(updated_at) OVER "
+        f"(PARTITION BY product_id ORDER BY updated_at) AS __END_AT FROM ({versions})"
+    )
+    current = f"SELECT * FROM ({history}) WHERE __END_AT IS NULL"
+    as_of = (
+        f"SELECT * FROM ({history}) WHERE __START_AT <= TIMESTAMPTZ '{DEFAULT_CUTOFF}+00' "
+        f"AND (__END_AT IS NULL OR __END_AT > TIMESTAMPTZ '{DEFAULT_CUTOFF}+00')"
+    )
+
+    def fact(dim_sql: str, keys: str) -> str:
+        rows = f"""
+SELECT o.order_id, o.order_date, o.total_amount, o.quantity, o.status, o.channel, o.ship_postcode,
+       o.payment_ref, o._source_file, o._file_time, o.year, d.DimCustomerKey,
+       c.product_id AS DimProductKey
+FROM ({CURATED_ORDERS_SQL}) o
+LEFT JOIN ({dim_sql}) d ON o.customer_id = d.customer_id AND o.customer_id <> '{UNKNOWN_CUSTOMER}'
+LEFT JOIN ({current}) c ON o.product_id = c.product_id"""
+        return latest_sql(rows, keys, ["_file_time", "order_date", "total_amount", "quantity",
+                                       "status", "channel", "ship_postcode", "payment_ref",
+                                       "_source_file", "year"])
+
+    return {
+        "latest_customers": latest,
+        "dim_first": dim,
+        "dim_incremental": incremental(False),
+        "dim_changed_only": incremental(True),
+        "validated_products": validated,
+        "history": history,
+        "current": current,
+        "as_of": as_of,
+        "fact": fact(dim, "order_id, DimCustomerKey, DimProductKey"),
+        "fact_latest": fact(dim, "order_id"),
+        "fact_latest_incremental": fact(incremental(False), "order_id"),
+    }
+
+
+_STAR_SQL = _star_sql()
+LATEST_CUSTOMER_PER_ID_SQL = _STAR_SQL["latest_customers"]
+DIM_CUSTOMERS_FIRST_LOAD_SQL = _STAR_SQL["dim_first"]
+DIM_CUSTOMERS_INCREMENTAL_LOAD_SQL = _STAR_SQL["dim_incremental"]
+DIM_CUSTOMERS_INCREMENTAL_CHANGED_ONLY_SQL = _STAR_SQL["dim_changed_only"]
+DIM_CUSTOMERS_MAX_KEY_SQL = (
+    "SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS max_surrogate_key FROM customer_feed"
+)
+VALIDATED_PRODUCTS_SQL = _STAR_SQL["validated_products"]
+DIM_PRODUCTS_SCD2_SQL = _STAR_SQL["history"]
+DIM_PRODUCTS_CURRENT_SQL = _STAR_SQL["current"]
+DIM_PRODUCTS_AS_OF_TIME_SQL = _STAR_SQL["as_of"]
+FACT_ORDERS_SQL = _STAR_SQL["fact"]
+FACT_ORDERS_LATEST_PER_ORDER_SQL = _STAR_SQL["fact_latest"]
+FACT_ORDERS_LATEST_INCREMENTAL_SQL = _STAR_SQL["fact_latest_incremental"]
+ORDERS_FOR_YEAR_FUNCTION_SQL = (
+    f"SELECT order_id, CAST(year AS DOUBLE) AS year FROM ({FACT_ORDERS_SQL}) WHERE year = 2024"
+)
+_ORDERS_SQL = __import__("starloom.plans.curated", fromlist=["x"]).CURATED_ORDERS_SQL
+PRODUCT_PRICE_AS_OF_ORDER_SQL = f"""
+SELECT o.order_id, o.product_id, o.order_date, o._file_time, h.price AS price_at_order,
+       h.__START_AT AS version_start
+FROM (SELECT * FROM ({_ORDERS_SQL}) WHERE product_id IS NOT NULL AND order_date IS NOT NULL) o
+LEFT JOIN ({DIM_PRODUCTS_SCD2_SQL}) h
+  ON o.product_id = h.product_id AND h.__START_AT <= o.order_date
+ AND (h.__END_AT IS NULL OR h.__END_AT > o.order_date)"""
