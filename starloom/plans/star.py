@@ -22,7 +22,7 @@ from starloom.operators.asof import asof_join
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.keys import max_key
 from starloom.operators.merge import upsert
-from starloom.operators.quality import PRODUCT_RULES, expect_all_or_drop
+from starloom.operators.quality import PRODUCT_RULES, expect_all_or_drop, rule_failure_counts
 from starloom.operators.scd import (
     END,
     START,
@@ -211,6 +211,12 @@ def dim_products_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return _stage_and_history(lake, spark, folder)
 
 
+def product_rule_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated product rows each quality rule rejects, and rows dropped in all."""
+    configure(spark)
+    return rule_failure_counts(clean_products(feeds.products(spark, folder)), PRODUCT_RULES)
+
+
 def dim_products_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every product."""
     configure(spark)
@@ -386,6 +392,7 @@ ORDERS_FOR_YEAR_FUNCTION_SQL = (
     f"SELECT order_id, CAST(year AS DOUBLE) AS year FROM ({FACT_ORDERS_SQL}) WHERE year = 2024"
 )
 _ORDERS_SQL = __import__("starloom.plans.curated", fromlist=["x"]).CURATED_ORDERS_SQL
+_PRODUCTS_SQL = __import__("starloom.plans.curated", fromlist=["x"]).CURATED_PRODUCTS_SQL
 PRODUCT_PRICE_AS_OF_ORDER_SQL = f"""
 SELECT o.order_id, o.product_id, o.order_date, o._file_time, h.price AS price_at_order,
        h.__START_AT AS version_start
@@ -393,3 +400,20 @@ FROM (SELECT * FROM ({_ORDERS_SQL}) WHERE product_id IS NOT NULL AND order_date
 LEFT JOIN ({DIM_PRODUCTS_SCD2_SQL}) h
   ON o.product_id = h.product_id AND h.__START_AT <= o.order_date
  AND (h.__END_AT IS NULL OR h.__END_AT > o.order_date)"""
+PRODUCT_RULE_FAILURE_COUNTS_SQL = f"""
+SELECT rule, predicate, CAST(failed AS BIGINT) AS failed_rows, CAST(dropped AS BIGINT) AS dropped_rows
+FROM (SELECT 'rule1' AS rule, 'product_id IS NOT NULL' AS predicate,
+             count(*) FILTER (WHERE product_id IS NULL) AS failed,
+             count(*) FILTER (WHERE product_id IS NULL OR product_name IS NULL) AS dropped
+      FROM ({_PRODUCTS_SQL})
+      UNION ALL
+      SELECT 'rule2', 'product_name IS NOT NULL',
+             count(*) FILTER (WHERE product_name IS NULL),
+             count(*) FILTER (WHERE product_id IS NULL OR product_name IS NULL)
+      FROM ({_PRODUCTS_SQL}))"""
+CURRENT_ORDERS_SQL = latest_sql(
+    _ORDERS_SQL,
+    "order_id",
+    ["_file_time", "customer_id", "product_id", "order_date", "total_amount", "quantity",
+     "status", "channel", "ship_postcode", "payment_ref", "_source_file", "year"],
+)
