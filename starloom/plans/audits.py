@@ -240,3 +240,105 @@ def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_file_time").alias("file_time"),
         *[F.col(c).cast("bigint").alias(c) for c in ("rows", "distinct_rows", "rescued_rows", "null_keys")],
     )
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+def _audit_sql():
+    from starloom.plans.curated import CURATED_CUSTOMERS_SQL, ORDER_TIMESTAMP_SQL
+
+    utc_date = "CAST(timezone('UTC', {}) AS DATE)"
+    late = f"""
+WITH o AS (SELECT order_id, _file_time, {ORDER_TIMESTAMP_SQL} AS placed FROM order_feed),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+        ORDER BY _file_time, placed IS NULL, placed) AS rn FROM o) WHERE rn = 1 AND placed IS NOT NULL),
+d AS (SELECT placed, date_diff('day', CAST(placed AS DATE), {utc_date.format('_file_time')}) AS delay FROM f)
+SELECT CAST(year(placed) AS INTEGER) AS year, count(*) AS orders,
+       count(*) FILTER (WHERE delay > {LATE_AFTER_DAYS}) AS late_orders,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY 1"""
+
+    def changes(source: str, key: str, value: str) -> str:
+        return f"""
+WITH t AS (SELECT * FROM (SELECT {key}, _file_time, {value}, row_number() OVER (
+             PARTITION BY {key}, _file_time ORDER BY {value} DESC NULLS LAST) AS rn FROM ({source}))
+           WHERE rn = 1),
+l AS (SELECT *, lag({value}) OVER w AS prev, row_number() OVER w AS pos FROM t
+      WINDOW w AS (PARTITION BY {key} ORDER BY _file_time))
+SELECT * FROM l WHERE pos > 1 AND {value} IS DISTINCT FROM prev"""
+
+    domain_changes = (
+        "SELECT customer_id, _file_time AS changed_at, prev AS old_domain, domains AS new_domain "
+        f"FROM ({changes(CURATED_CUSTOMERS_SQL, 'customer_id', 'domains')})"
+    )
+    status_changes = (
+        "SELECT prev AS from_status, status AS to_status, count(*) AS transitions FROM ("
+        + changes("SELECT order_id, _file_time, lower(status) AS status FROM order_feed",
+                  "order_id", "status")
+        + ") GROUP BY 1, 2"
+    )
+    late_versions = """
+WITH v AS (SELECT product_id, updated_at, min(_file_time) AS arrived FROM product_feed
+           WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND updated_at IS NOT NULL
+           GROUP BY 1, 2),
+n AS (SELECT *, min(arrived) OVER (PARTITION BY product_id ORDER BY updated_at DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_arrived FROM v)
+SELECT product_id, updated_at, arrived, newer_arrived FROM n WHERE arrived > newer_arrived"""
+    feeds_by_name = [("orders", "order_feed", "order_id"), ("customers", "customer_feed", "customer_id"),
+                     ("products", "product_feed", "product_id"), ("regions", "region_feed", "region_id")]
+    rescued = " UNION ALL ".join(
+        f"SELECT '{n}' AS dataset, _source_file, _rescued_data FROM {t} WHERE _rescued_data IS NOT NULL"
+        for n, t, _ in feeds_by_name
+    )
+    rescued_summary = f"""
+WITH f AS (SELECT dataset, _source_file, _rescued_data, unnest(json_keys(_rescued_data)) AS field
+           FROM ({rescued}))
+SELECT dataset, field, count(*) AS rescued_values,
+       count(DISTINCT json_extract_string(_rescued_data, '$."' || field || '"')) AS distinct_values,
+       count(DISTINCT _source_file) AS files
+FROM f GROUP BY 1, 2"""
+    file_audit = " UNION ALL ".join(
+        f"""SELECT '{n}' AS dataset, a._source_file AS source_file, a._file_time AS file_time,
+       a.rows, d.distinct_rows, a.rescued_rows, a.null_keys
+FROM (SELECT _source_file, _file_time, count(*) AS rows,
+             count(*) FILTER (WHERE _rescued_data IS NOT NULL) AS rescued_rows,
+             count(*) FILTER (WHERE {k} IS NULL) AS null_keys
+      FROM {t} GROUP BY 1, 2) a
+JOIN (SELECT _source_file, _file_time, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM {t}) GROUP BY 1, 2) d
+  ON a._source_file = d._source_file AND a._file_time = d._file_time"""
+        for n, t, k in feeds_by_name
+    )
+    unknown = """
+SELECT order_id, customer_id, _source_file, _file_time FROM order_feed
+WHERE customer_id IS NULL OR customer_id = 'unknown'
+   OR customer_id NOT IN (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)"""
+    quarantine = f"""
+SELECT * FROM (
+  SELECT o.*, list_filter([
+    CASE WHEN {ORDER_TIMESTAMP_SQL} IS NULL THEN 'bad_order_date' END,
+    CASE WHEN total_amount IS NULL THEN 'missing_amount' END,
+    CASE WHEN customer_id IS NULL OR customer_id NOT IN
+      (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL) THEN 'unknown_customer' END,
+    CASE WHEN product_id IS NULL OR product_id NOT IN
+      (SELECT product_id FROM product_feed WHERE product_id IS NOT NULL) THEN 'unknown_product' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM order_feed o)
+WHERE len(reasons) > 0"""
+    reassigned = """
+SELECT order_id, count(*) AS customer_count, list_sort(list(customer_id)) AS customers
+FROM (SELECT DISTINCT order_id, customer_id FROM order_feed WHERE customer_id IS NOT NULL)
+GROUP BY order_id HAVING count(*) >= 2"""
+    return late, domain_changes, status_changes, late_versions, rescued_summary, file_audit, unknown, quarantine, reassigned
+
+
+(
+    LATE_ORDER_DELIVERIES_SQL,
+    CUSTOMER_EMAIL_DOMAIN_CHANGES_SQL,
+    ORDER_STATUS_TRANSITIONS_SQL,
+    LATE_PRODUCT_VERSIONS_SQL,
+    RESCUED_FIELDS_SUMMARY_SQL,
+    DELIVERY_FILE_AUDIT_SQL,
+    ORDERS_UNKNOWN_CUSTOMER_SQL,
+    ORDERS_QUARANTINE_SQL,
+    ORDERS_REASSIGNED_CUSTOMERS_SQL,
+) = _audit_sql()

@@ -193,3 +193,75 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
         new.alias("new_price"),
         pct.cast("double").alias("change_pct"),
     )
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+def _report_sql():
+    from starloom.plans.star import (
+        DIM_CUSTOMERS_FIRST_LOAD_SQL as DIM,
+        DIM_PRODUCTS_CURRENT_SQL as CUR,
+        DIM_PRODUCTS_SCD2_SQL as HIST,
+        FACT_ORDERS_LATEST_PER_ORDER_SQL as FACT,
+    )
+
+    by_year = f"""SELECT year, count(*) AS orders, sum(total_amount) AS revenue,
+       count(DISTINCT DimCustomerKey) AS buyers FROM ({FACT}) GROUP BY year"""
+    by_domain = f"""SELECT f.year, d.domains, count(*) AS orders, sum(f.total_amount) AS revenue
+FROM ({FACT}) f LEFT JOIN ({DIM}) d ON f.DimCustomerKey = d.DimCustomerKey GROUP BY 1, 2"""
+    by_channel = f"""SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, channel,
+       count(*) AS orders, sum(total_amount) AS revenue, CAST(sum(quantity) AS BIGINT) AS units
+FROM ({FACT}) GROUP BY 1, 2"""
+    by_brand = f"""SELECT f.year, c.brand, count(*) AS orders, CAST(sum(f.quantity) AS BIGINT) AS units,
+       sum(f.total_amount) AS revenue
+FROM ({FACT}) f LEFT JOIN ({CUR}) c ON f.DimProductKey = c.product_id GROUP BY 1, 2"""
+    by_region = f"""SELECT f.year, d.region_id, r.region, count(*) AS orders, sum(f.total_amount) AS revenue
+FROM ({FACT}) f LEFT JOIN ({DIM}) d ON f.DimCustomerKey = d.DimCustomerKey
+LEFT JOIN (SELECT DISTINCT region_id, region FROM region_feed) r ON d.region_id = r.region_id
+GROUP BY 1, 2, 3"""
+    top_customers = f"""
+WITH s AS (SELECT year, DimCustomerKey, sum(total_amount) AS spend, count(*) AS orders FROM ({FACT})
+           WHERE year IS NOT NULL AND DimCustomerKey IS NOT NULL AND total_amount IS NOT NULL
+           GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY spend DESC) AS INTEGER) AS spend_rank FROM s)
+SELECT r.year, r.DimCustomerKey, d.customer_id, r.spend, r.orders, r.spend_rank
+FROM r JOIN ({DIM}) d ON r.DimCustomerKey = d.DimCustomerKey WHERE r.spend_rank <= 10"""
+    sales_rank = f"""
+WITH p AS (SELECT DimProductKey, sum(total_amount) AS revenue, count(*) AS orders FROM ({FACT})
+           WHERE DimProductKey IS NOT NULL GROUP BY 1),
+j AS (SELECT c.category, c.product_id, c.product_name, p.revenue, p.orders
+      FROM p JOIN ({CUR}) c ON p.DimProductKey = c.product_id),
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST)
+        AS INTEGER) AS sales_rank FROM j)
+SELECT * FROM r WHERE sales_rank <= 5"""
+    summary = f"""
+SELECT d.DimCustomerKey, d.customer_id, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders, a.spend,
+       a.first_order, a.last_order
+FROM ({DIM}) d LEFT JOIN (
+  SELECT DimCustomerKey, count(*) AS orders, sum(total_amount) AS spend, min(order_date) AS first_order,
+         max(order_date) AS last_order
+  FROM ({FACT}) WHERE DimCustomerKey IS NOT NULL GROUP BY 1) a ON d.DimCustomerKey = a.DimCustomerKey"""
+    without = f"""SELECT DimCustomerKey, customer_id, email, signup_date FROM ({DIM})
+WHERE DimCustomerKey NOT IN (SELECT DimCustomerKey FROM ({FACT}) WHERE DimCustomerKey IS NOT NULL)"""
+    price_changes = f"""
+SELECT product_id, changed_at, old_price, new_price,
+       CASE WHEN old_price IS NULL OR new_price IS NULL OR old_price = 0 THEN NULL
+            ELSE 100.0 * (new_price - old_price) / old_price END AS change_pct
+FROM (SELECT product_id, __START_AT AS changed_at, price AS new_price,
+             lag(price) OVER w AS old_price, row_number() OVER w AS pos
+      FROM ({HIST}) WINDOW w AS (PARTITION BY product_id ORDER BY __START_AT))
+WHERE pos > 1"""
+    return by_year, by_domain, by_channel, by_brand, by_region, top_customers, sales_rank, summary, without, price_changes
+
+
+(
+    REVENUE_BY_YEAR_SQL,
+    REVENUE_BY_YEAR_AND_DOMAIN_SQL,
+    REVENUE_BY_CHANNEL_AND_MONTH_SQL,
+    REVENUE_BY_BRAND_AND_YEAR_SQL,
+    ORDERS_BY_REGION_AND_YEAR_SQL,
+    TOP_CUSTOMERS_BY_SPEND_PER_YEAR_SQL,
+    PRODUCT_SALES_RANK_PER_CATEGORY_SQL,
+    CUSTOMER_ORDER_SUMMARY_SQL,
+    CUSTOMERS_WITHOUT_ORDERS_SQL,
+    PRODUCT_PRICE_CHANGES_SQL,
+) = _report_sql()
