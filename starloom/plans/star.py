@@ -354,9 +354,10 @@ SELECT o.order_id, o.order_date, o.total_amount, o.quantity, o.status, o.channel
 FROM ({CURATED_ORDERS_SQL}) o
 LEFT JOIN ({dim_sql}) d ON o.customer_id = d.customer_id AND o.customer_id <> '{UNKNOWN_CUSTOMER}'
 LEFT JOIN ({current}) c ON o.product_id = c.product_id"""
-        return latest_sql(rows, keys, ["_file_time", "order_date", "total_amount", "quantity",
-                                       "status", "channel", "ship_postcode", "payment_ref",
-                                       "_source_file", "year"])
+        order = ["_file_time", "order_date", "total_amount", "quantity", "status", "channel",
+                 "ship_postcode", "payment_ref", "_source_file", "year"]
+        order += [k for k in ("DimCustomerKey", "DimProductKey") if k not in keys]
+        return latest_sql(rows, keys, order)
 
     return {
         "latest_customers": latest,
