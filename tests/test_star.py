@@ -32,7 +32,8 @@ def test_type1_loads_keep_keys_and_create_dates(spark):
     dim = load_customer_dimension(lake, second, t2)
     got = {r.customer_id: (r.DimCustomerKey, r.create_date, r.update_date, r.domains)
            for r in dim.collect()}
-    assert got == {"B": (1, t1, t2, "x"), "C": (2, t1, t2, "y"), "A": (3, t2, t2, "x")}
+    # B is not in the second snapshot, so the upsert leaves its row as it was.
+    assert got == {"B": (1, t1, t1, "x"), "C": (2, t1, t2, "y"), "A": (3, t2, t2, "x")}
     # Rerunning the same load keeps every key.
     again = load_customer_dimension(lake, second, t2)
     assert {r.customer_id: r.DimCustomerKey for r in again.collect()} == {"B": 1, "C": 2, "A": 3}
