@@ -242,7 +242,7 @@ def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) --------------------------------------------------------
+# Equivalent SQL for tests (DuckDB dialect) --------------------------------------------------------
 def _audit_sql():
     from starloom.plans.curated import CURATED_CUSTOMERS_SQL, ORDER_TIMESTAMP_SQL
 

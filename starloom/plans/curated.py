@@ -144,7 +144,7 @@ def product_brand_upper(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("product_id", "brand", F.expr("upper_func(brand)").alias("brand_upper"))
 
 
-# Reference SQL (DuckDB dialect, feed tables as views under their names) ---------------
+# Equivalent SQL for tests (DuckDB dialect, feed tables as views under their names) ---------------
 CURATED_CUSTOMERS_SQL = """
 SELECT customer_id, email, phone, region_id, signup_date, _source_file, _file_time,
        string_split(email, '@')[2] AS domains,

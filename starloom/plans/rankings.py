@@ -79,7 +79,7 @@ def top_orders_per_year(spark: SparkSession, folder: str, k: int = 3) -> DataFra
     return top.select("year", "order_id", "customer_id", "total_amount", "flag")
 
 
-# Reference SQL (DuckDB dialect) --------------------------------------------------------
+# Equivalent SQL for tests (DuckDB dialect) --------------------------------------------------------
 def _ranked_orders_sql(fn: str, name: str) -> str:
     from starloom.plans.curated import CURATED_ORDERS_SQL
 

@@ -195,7 +195,7 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) --------------------------------------------------------
+# Equivalent SQL for tests (DuckDB dialect) --------------------------------------------------------
 def _report_sql():
     from starloom.plans.star import (
         DIM_CUSTOMERS_FIRST_LOAD_SQL as DIM,

@@ -278,7 +278,7 @@ def product_price_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) --------------------------------------------------------
+# Equivalent SQL for tests (DuckDB dialect) --------------------------------------------------------
 def latest_sql(source: str, keys: str, order: list[str]) -> str:
     """Latest row per key with the same deterministic tie-break as the jobs."""
     by = ", ".join(f"{c} DESC NULLS LAST" for c in order)

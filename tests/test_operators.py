@@ -15,7 +15,7 @@ from starloom.operators.scd import scd2_history
 
 
 def _brute_ranks(rows):
-    """Reference dense rank, rank per group, amounts descending, NULL last."""
+    """Brute-force dense rank, rank per group, amounts descending, NULL last."""
     out = {}
     for g in {r[0] for r in rows}:
         vals = [r[1] for r in rows if r[0] == g]
