@@ -54,6 +54,8 @@ CUSTOMER_ATTRIBUTES = ("email", "phone", "region_id", "signup_date", "domains",
 # Match keys of the fact upsert: the order and both dimension keys.
 FACT_KEYS = ("order_id", CUSTOMER_KEY, PRODUCT_KEY)
 FACT_KEYS_LATEST = ("order_id",)
+# The fact is stored in one folder per order year.
+FACT_PARTITION = "year"
 
 
 # customer dimension ------------------------------------------------------------------
@@ -128,14 +130,15 @@ def load_fact(lake: Lakehouse, rows: DataFrame, keys: Sequence[str] = FACT_KEYS)
     """Create the fact on the first load, upsert (null-safe keys) afterwards.
 
     Within one load, the latest delivered row per key wins, as if the rows had been
-    upserted in arrival order.
+    upserted in arrival order. The fact is partitioned by order year and a load
+    rewrites only the years it touches.
     """
-    latest = latest_per_key(rows, list(keys), "_file_time")
-    if lake.exists("gold", FACT_ORDERS):
-        state = upsert(lake.read("gold", FACT_ORDERS), latest, list(keys), check_unique=False)
-    else:
-        state = latest
-    return lake.write(state, "gold", FACT_ORDERS)
+    keys = list(keys)
+    latest = latest_per_key(rows, keys, "_file_time")
+    return lake.upsert(
+        latest, "gold", FACT_ORDERS, keys, FACT_PARTITION,
+        lambda current, src: upsert(current, src, keys, check_unique=False),
+    )
 
 
 # frames of the whole star, computed without storing -----------------------------------

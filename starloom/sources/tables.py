@@ -11,15 +11,35 @@ a first load.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+def _sql_literal(value) -> str:
+    """A partition value as Spark SQL literal text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    if isinstance(value, datetime.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, datetime.date):
+        return f"DATE '{value.isoformat()}'"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 class Lakehouse:
     """Table store: one database per layer, ``<namespace>_<layer>``."""
 
@@ -121,3 +141,78 @@ class Lakehouse:
     def overwrite(self, df: DataFrame, layer: str, table: str, **kw) -> DataFrame:
         """Overwrite, as the curated jobs do each run."""
         return self.write(df, layer, table, **kw)
+
+    def upsert(
+        self,
+        source: DataFrame,
+        layer: str,
+        table: str,
+        keys: Sequence[str],
+        partition_col: str,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        first: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Merge ``source`` into a table partitioned by ``partition_col``, rewriting
+        only the partitions the merge touches.
+
+        Touched partitions are those of the incoming rows and those where rows with
+        the incoming keys are stored now (a row may move to another partition). The
+        merged rows of those partitions are staged in a new folder first, because a
+        job cannot overwrite files it reads, and then swapped in with Spark's dynamic
+        partition overwrite; every other partition stays as it is. A load interrupted
+        during the swap is completed by running it again, as merging the same rows
+        twice gives the same table. ``merge(current, source)`` computes the new
+        contents of the touched partitions; ``first(source)`` the first contents when
+        the table does not exist yet (the source as it is by default).
+        """
+        keys = list(keys)
+        if not self.exists(layer, table, [partition_col]):
+            initial = first(source) if first else source
+            return self.write(initial, layer, table, partition_by=[partition_col]).select(*source.columns)
+        target = self.read(layer, table)
+        incoming = source.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+        on = reduce(lambda a, b: a & b, [target[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys])
+        stored_at = target.join(incoming, on, "left_semi").select(partition_col)
+        touched = [
+            r[0] for r in source.select(partition_col).union(stored_at).distinct().collect()
+        ]
+        if not touched:
+            return self.read(layer, table).select(*source.columns)
+        values = [v for v in touched if v is not None]
+        in_touched = F.col(partition_col).isin(values)
+        if len(values) < len(touched):
+            in_touched = in_touched | F.col(partition_col).isNull()
+        merged = merge(target.filter(in_touched), source.select(*target.columns))
+        staging = f"{self.base(layer, table)}/staging-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        location = self.current_location(layer, table)
+        staged = self.spark.read.parquet(staging).select(*target.columns)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(location)
+        )
+        self.register(layer, table, location, [partition_col])
+        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        emptied = [v for v in touched if v not in present]
+        if emptied:
+            self._clear_partitions(layer, table, partition_col, emptied, target)
+        return self.read(layer, table).select(*source.columns)
+
+    def _clear_partitions(self, layer, table, partition_col, values, target: DataFrame) -> None:
+        """Empty partitions whose rows all moved elsewhere (dynamic overwrite only
+        replaces partitions that receive rows)."""
+        others = [f for f in target.schema.fields if f.name != partition_col]
+        empty = self.spark.createDataFrame([], T.StructType(others))
+        view = f"_empty_{uuid.uuid4().hex[:8]}"
+        empty.createOrReplaceTempView(view)
+        cols = ", ".join(f"`{f.name}`" for f in others)
+        for value in values:
+            literal = _sql_literal(value)
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.name(layer, table)} "
+                f"PARTITION (`{partition_col}` = {literal}) SELECT {cols} FROM {view}"
+            )
+        self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.name(layer, table))

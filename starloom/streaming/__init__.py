@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.dedup import latest_per_key
 from starloom.operators.merge import upsert_if_newer
 from starloom.operators.quality import expect_all_or_drop, observe_failures
 from starloom.operators.scd import END, START, fold_changes
@@ -136,15 +137,21 @@ def upsert_stream(
     table: str,
     keys: list[str],
     order_col: str,
+    partition_col: str,
 ) -> StreamingQuery:
     """Keep ``table`` at the latest row per key: each micro-batch is upserted, and a
-    stored row is replaced only by one with an equal or later ``order_col``."""
+    stored row is replaced only by one with an equal or later ``order_col``. The table
+    is partitioned by ``partition_col`` and a batch rewrites only the partitions it
+    touches."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if not lake.exists(layer, table):
-            lake.write(batch.limit(0), layer, table)
-        current = lake.read(layer, table)
-        lake.write(upsert_if_newer(current, batch, keys, order_col), layer, table)
+        if batch.isEmpty():
+            return
+        lake.upsert(
+            batch, layer, table, keys, partition_col,
+            lambda current, src: upsert_if_newer(current, src, keys, order_col),
+            first=lambda src: latest_per_key(src, keys, order_col),
+        )
 
     return _run(
         rows.writeStream.foreachBatch(each_batch)

@@ -60,8 +60,9 @@ def test_empty_dimension_starts_keys_at_one(spark):
 
 def _orders(spark, rows):
     return spark.createDataFrame(
-        rows, "order_id string, customer_id string, product_id string, total_amount double, "
-        "_file_time timestamp",
+        [(*r, 2024) for r in rows],
+        "order_id string, customer_id string, product_id string, total_amount double, "
+        "_file_time timestamp, year int",
     )
 
 
@@ -89,3 +90,28 @@ def test_reassigned_order_on_three_keys_and_on_order_id(spark):
     one = load_fact(new_lakehouse(spark, "test"), rows, ["order_id"])
     assert [(r.DimCustomerKey) for r in one.collect()] == [2]
     assert one.filter(F.col("order_id") == "O1").count() == 1
+
+
+def test_fact_upsert_rewrites_only_touched_years(spark):
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    lake = new_lakehouse(spark, "test")
+    dim = spark.createDataFrame([(1, "A")], "DimCustomerKey bigint, customer_id string")
+    current = spark.createDataFrame([("P1",)], "product_id string")
+    schema = ("order_id string, customer_id string, product_id string, total_amount double, "
+              "_file_time timestamp, year int")
+    first = spark.createDataFrame(
+        [("O1", "A", "P1", 1.0, t1, 2022), ("O2", "A", "P1", 2.0, t1, 2023), ("O3", "A", "P1", 3.0, t1, 2024)],
+        schema,
+    )
+    fact = load_fact(lake, fact_rows(first, dim, current), ["order_id"])
+    before_2022 = sorted(fact.filter(F.col("year") == 2022).inputFiles())
+    before_2023 = sorted(fact.filter(F.col("year") == 2023).inputFiles())
+    # O3 changes in place; O2 moves from 2023 to 2024.
+    later = spark.createDataFrame(
+        [("O3", "A", "P1", 30.0, t2, 2024), ("O2", "A", "P1", 20.0, t2, 2024)], schema
+    )
+    fact = load_fact(lake, fact_rows(later, dim, current), ["order_id"])
+    got = sorted((r.order_id, r.year, r.total_amount) for r in fact.collect())
+    assert got == [("O1", 2022, 1.0), ("O2", 2024, 20.0), ("O3", 2024, 30.0)]
+    assert sorted(fact.filter(F.col("year") == 2022).inputFiles()) == before_2022
+    assert sorted(fact.filter(F.col("year") == 2023).inputFiles()) != before_2023

@@ -31,13 +31,13 @@ def test_upsert_stream_survives_restart(spark):
     lake = new_lakehouse(spark, "test")
     _land(folder, 1, [("o1", "placed"), ("o2", "placed")])
     _land(folder, 2, [("o1", "shipped")])
-    upsert_stream(lake, file_stream(spark, folder, SCHEMA, 1), "silver", "current", ["order_id"], "_file_time")
+    upsert_stream(lake, file_stream(spark, folder, SCHEMA, 1), "silver", "current", ["order_id"], "_file_time", "status")
     _land(folder, 3, [("o2", "cancelled"), ("o3", "placed"), ("o3", "placed")])
-    upsert_stream(lake, file_stream(spark, folder, SCHEMA, 1), "silver", "current", ["order_id"], "_file_time")
+    upsert_stream(lake, file_stream(spark, folder, SCHEMA, 1), "silver", "current", ["order_id"], "_file_time", "status")
     got = {r.order_id: r.status for r in lake.read("silver", "current").collect()}
     assert got == {"o1": "shipped", "o2": "cancelled", "o3": "placed"}
     # A run with nothing new changes nothing.
-    upsert_stream(lake, file_stream(spark, folder, SCHEMA, 1), "silver", "current", ["order_id"], "_file_time")
+    upsert_stream(lake, file_stream(spark, folder, SCHEMA, 1), "silver", "current", ["order_id"], "_file_time", "status")
     assert lake.read("silver", "current").count() == 3
 
 
