@@ -115,3 +115,14 @@ def test_fact_upsert_rewrites_only_touched_years(spark):
     assert got == [("O1", 2022, 1.0), ("O2", 2024, 20.0), ("O3", 2024, 30.0)]
     assert sorted(fact.filter(F.col("year") == 2022).inputFiles()) == before_2022
     assert sorted(fact.filter(F.col("year") == 2023).inputFiles()) != before_2023
+
+
+def test_restart_finds_committed_tables(spark):
+    """A new session has an empty catalog; the store re-registers the newest version."""
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    lake = new_lakehouse(spark, "test")
+    load_customer_dimension(lake, _customers(spark, [("B", "b@x", t1)]), t1)
+    spark.sql(f"DROP TABLE {lake.name('gold', 'DimCustomers')}")
+    assert lake.exists("gold", "DimCustomers")
+    dim = load_customer_dimension(lake, _customers(spark, [("A", "a@x", t2)]), t2)
+    assert {r.customer_id: r.DimCustomerKey for r in dim.collect()} == {"B": 1, "A": 2}
