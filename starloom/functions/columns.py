@@ -38,7 +38,11 @@ def order_timestamp(text: str | Column) -> Column:
     Anything else, including impossible dates such as '2023-02-30', gives NULL.
     """
     c = _col(text)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in ORDER_DATE_FORMATS])
+    # Each layout has a fixed width, so only the layout of that width is tried.
+    expr = F.lit(None).cast("timestamp")
+    for fmt in reversed(ORDER_DATE_FORMATS):
+        expr = F.when(F.length(c) == len(fmt), F.try_to_timestamp(c, F.lit(fmt))).otherwise(expr)
+    return expr
 
 
 def year_of(ts: str | Column) -> Column:
