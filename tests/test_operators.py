@@ -172,3 +172,19 @@ def test_asof_join_matches_interval_join(spark):
     res = sorted((r.order_id, r.product_id or "", r.asof_price) for r in got.collect())
     assert res == [("o1", "P1", None), ("o2", "P1", 10.0), ("o3", "P1", 12.0),
                    ("o4", "P3", None), ("o5", "", None), ("o5", "P2", None)]
+
+
+def test_large_copy_groups_expand_in_chunks(spark, monkeypatch):
+    from starloom.operators import ranking
+
+    monkeypatch.setattr(ranking, "EXPANSION_CHUNK", 7)
+    rows = [(2021, 2.0, 0)] * 40 + [(2021, 3.0, 1), (2021, None, 2), (2022, 1.0, 3)]
+    df = spark.createDataFrame(rows, "year int, amount double, tag int")
+    got = add_row_numbers(df, ["year"], "amount", dense_col="flag", rank_col="rank_flag").collect()
+    assert len(got) == len(rows)
+    in_2021 = sorted(r.row_flag for r in got if r.year == 2021)
+    assert in_2021 == list(range(1, 43))
+    copies = sorted(r.row_flag for r in got if r.amount == 2.0)
+    assert copies == list(range(2, 42))
+    assert {(r.flag, r.rank_flag) for r in got if r.amount == 2.0} == {(2, 2)}
+    assert [(r.flag, r.rank_flag, r.row_flag) for r in got if r.amount is None] == [(3, 42, 42)]
