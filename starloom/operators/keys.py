@@ -15,7 +15,7 @@ from starloom.operators.scan import prefix_before
 
 
 def max_key(dimension: DataFrame, key_col: str) -> Column:
-    """Aggregate expression for the highest key issued; 0 for an empty dimension."""
+    """Aggregate expression for the highest key issued in ``dimension``; 0 when empty."""
     return F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")
 
 
@@ -28,8 +28,7 @@ def assign_keys(
 ) -> DataFrame:
     """Give each row (one per natural key) the key ``base + rank of natural_key``.
 
-    ``base`` is the current maximum key: a Python int or a one-row literal-free
-    column expression is accepted; pass an int obtained from :func:`max_key`.
+    ``base`` is the current maximum key, an int (see :func:`max_key`) or a column.
     """
     numbered = prefix_before(
         df,

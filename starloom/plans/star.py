@@ -38,7 +38,13 @@ from starloom.plans.common import (
     UNKNOWN_CUSTOMER,
     new_lakehouse,
 )
-from starloom.plans.curated import clean_customers, clean_orders, clean_products
+from starloom.plans.curated import (
+    CURATED_ORDERS_SQL,
+    CURATED_PRODUCTS_SQL,
+    clean_customers,
+    clean_orders,
+    clean_products,
+)
 from starloom.session import configure
 from starloom.sources import feeds
 from starloom.sources.tables import Lakehouse
@@ -395,8 +401,8 @@ FACT_ORDERS_LATEST_INCREMENTAL_SQL = _STAR_SQL["fact_latest_incremental"]
 ORDERS_FOR_YEAR_FUNCTION_SQL = (
     f"SELECT order_id, CAST(year AS DOUBLE) AS year FROM ({FACT_ORDERS_SQL}) WHERE year = 2024"
 )
-_ORDERS_SQL = __import__("starloom.plans.curated", fromlist=["x"]).CURATED_ORDERS_SQL
-_PRODUCTS_SQL = __import__("starloom.plans.curated", fromlist=["x"]).CURATED_PRODUCTS_SQL
+_ORDERS_SQL = CURATED_ORDERS_SQL
+_PRODUCTS_SQL = CURATED_PRODUCTS_SQL
 PRODUCT_PRICE_AS_OF_ORDER_SQL = f"""
 SELECT o.order_id, o.product_id, o.order_date, o._file_time, h.price AS price_at_order,
        h.__START_AT AS version_start
