@@ -93,9 +93,20 @@ class Lakehouse:
     def register(
         self, layer: str, table: str, location: str, partition_by: Sequence[str] = ()
     ) -> None:
-        """Name the files at ``location``; re-point the name if it exists elsewhere."""
+        """Name the files at ``location``; re-point the name if it exists elsewhere.
+
+        A partitioned table keeps one catalog entry per partition, each with its own
+        folder, so moving it to a new version drops the entry (the table is external:
+        its files stay) and registers the new folder afresh.
+        """
         self.ensure_database(layer)
         name = self.name(layer, table)
+        if self.spark.catalog.tableExists(name) and partition_by:
+            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(
+                "col_name = 'Location'"
+            ).first()
+            if current is None or current.data_type.rstrip("/") != location.rstrip("/"):
+                self.spark.sql(f"DROP TABLE {name}")
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         else:
