@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from starloom.session import default_partitions
 
 PID = "_scan_pid"
-_RN = "_scan_rn"
-_CNT = "_scan_cnt"
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str) -> Column:
@@ -125,74 +123,71 @@ def prefix_before(
 def neighbours(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_exprs: Sequence[Column],
+    order_cols: Sequence[str],
     value_cols: Sequence[str],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add the previous and next row's values within each group, in the given order.
+    """Add the previous and next row's values within each group, ascending by
+    ``order_cols`` (which must be unique within a group).
 
     For every value column ``c`` the result has ``prev_c`` and ``next_c``, plus the
     booleans ``has_prev`` and ``has_next`` (a neighbour's value may itself be NULL).
+    Only the local window shuffles the rows; each segment's first and last rows
+    come from one map-side-combined aggregate.
     """
     group_cols = list(group_cols)
+    order_cols = list(order_cols)
     value_cols = list(value_cols)
-    sort = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_exprs)
+    order_exprs = [F.col(c).asc_nulls_first() for c in order_cols]
+    sort = [F.col(g).asc_nulls_first() for g in group_cols] + order_exprs
     pinned = pin_range_partitions(df, sort, partitions)
 
     seg_win = Window.partitionBy(PID, *group_cols).orderBy(*order_exprs)
-    seg_all = Window.partitionBy(PID, *group_cols)
     local = pinned.withColumns(
         {
-            _RN: F.row_number().over(seg_win),
-            _CNT: F.count(F.lit(1)).over(seg_all),
             **{f"_lp_{c}": F.lag(c).over(seg_win) for c in value_cols},
             **{f"_ln_{c}": F.lead(c).over(seg_win) for c in value_cols},
         }
     )
 
-    # One row per segment: its first and last row, and the neighbouring segments'.
-    key_cols = [PID, *group_cols]
-    firsts = local.filter(F.col(_RN) == 1).select(
-        *key_cols, *[F.col(c).alias(f"_f_{c}") for c in value_cols]
+    # Per segment: first and last row (structs order by the order columns first).
+    packed = F.struct(
+        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
+        *[F.col(c).alias(f"v_{c}") for c in value_cols],
     )
-    lasts = local.filter(F.col(_RN) == F.col(_CNT)).select(
-        *key_cols, *[F.col(c).alias(f"_l_{c}") for c in value_cols]
+    ends = pinned.groupBy(PID, *group_cols).agg(
+        F.min(packed).alias("_first"), F.max(packed).alias("_last")
     )
     order_seg = (
         Window.partitionBy(*group_cols).orderBy(PID) if group_cols else Window.orderBy(PID)
     )
-    ends = firsts.join(lasts, key_cols, "inner") if not group_cols else firsts.join(
-        lasts,
-        reduce(
-            lambda a, b: a & b,
-            [firsts[PID] == lasts[PID]] + [firsts[g].eqNullSafe(lasts[g]) for g in group_cols],
-        ),
-        "inner",
-    ).select(firsts["*"], *[lasts[f"_l_{c}"] for c in value_cols])
     carry = ends.select(
         F.col(PID).alias(f"_c_{PID}"),
         *[F.col(g).alias(f"_c_{g}") for g in group_cols],
-        F.lag(F.col(PID)).over(order_seg).isNotNull().alias("_c_has_prev"),
-        F.lead(F.col(PID)).over(order_seg).isNotNull().alias("_c_has_next"),
-        *[F.lag(f"_l_{c}").over(order_seg).alias(f"_cp_{c}") for c in value_cols],
-        *[F.lead(f"_f_{c}").over(order_seg).alias(f"_cn_{c}") for c in value_cols],
+        F.col("_first").alias("_c_first"),
+        F.col("_last").alias("_c_last"),
+        F.lag("_last").over(order_seg).alias("_c_prev"),
+        F.lead("_first").over(order_seg).alias("_c_next"),
     )
 
     on = local[PID] == carry[f"_c_{PID}"]
     if group_cols:
         on = on & _null_safe_on(local, carry, group_cols, "_c_")
     joined = local.join(carry, on, "left")
-    first, last = F.col(_RN) == 1, F.col(_RN) == F.col(_CNT)
+    key = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)])
+    first_key = F.struct(*[F.col(f"_c_first.o{i}").alias(f"o{i}") for i in range(len(order_cols))])
+    last_key = F.struct(*[F.col(f"_c_last.o{i}").alias(f"o{i}") for i in range(len(order_cols))])
+    first, last = key.eqNullSafe(first_key), key.eqNullSafe(last_key)
     out = {
-        "has_prev": F.when(first, F.coalesce(F.col("_c_has_prev"), F.lit(False))).otherwise(True),
-        "has_next": F.when(last, F.coalesce(F.col("_c_has_next"), F.lit(False))).otherwise(True),
+        "has_prev": F.when(first, F.col("_c_prev").isNotNull()).otherwise(True),
+        "has_next": F.when(last, F.col("_c_next").isNotNull()).otherwise(True),
     }
     for c in value_cols:
-        out[f"prev_{c}"] = F.when(first, F.col(f"_cp_{c}")).otherwise(F.col(f"_lp_{c}"))
-        out[f"next_{c}"] = F.when(last, F.col(f"_cn_{c}")).otherwise(F.col(f"_ln_{c}"))
+        out[f"prev_{c}"] = F.when(first, F.col(f"_c_prev.v_{c}")).otherwise(F.col(f"_lp_{c}"))
+        out[f"next_{c}"] = F.when(last, F.col(f"_c_next.v_{c}")).otherwise(F.col(f"_ln_{c}"))
     result = joined.withColumns(out)
-    drop = [PID, _RN, _CNT, f"_c_{PID}", "_c_has_prev", "_c_has_next"]
+    drop = [PID, f"_c_{PID}", "_c_first", "_c_last", "_c_prev", "_c_next"]
     drop += [f"_c_{g}" for g in group_cols]
     for c in value_cols:
-        drop += [f"_lp_{c}", f"_ln_{c}", f"_cp_{c}", f"_cn_{c}"]
+        drop += [f"_lp_{c}", f"_ln_{c}"]
     return result.drop(*drop)

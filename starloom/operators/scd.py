@@ -102,12 +102,7 @@ def scd2_history(
     keys = list(keys)
     cols = versions.columns
     one = latest_per_key(versions, [*keys, sequence_col], arrival_col or sequence_col)
-    with_next = neighbours(
-        one,
-        keys,
-        [F.col(sequence_col).asc()],
-        [sequence_col],
-    )
+    with_next = neighbours(one, keys, [sequence_col], [sequence_col])
     return with_next.select(
         *cols,
         F.col(sequence_col).alias(START),

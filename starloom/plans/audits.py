@@ -146,7 +146,7 @@ def customer_email_domain_changes(spark: SparkSession, folder: str) -> DataFrame
         "customer_id", "_file_time", "domains"
     )
     per_time = latest_per_key(cleaned, ["customer_id", "_file_time"], "domains")
-    linked = neighbours(per_time, ["customer_id"], [F.col("_file_time").asc()], ["domains"])
+    linked = neighbours(per_time, ["customer_id"], ["_file_time"], ["domains"])
     return linked.filter(
         F.col("has_prev") & ~F.col("domains").eqNullSafe(F.col("prev_domains"))
     ).select(
@@ -164,7 +164,7 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
         "order_id", "_file_time", lower_status("status").alias("status")
     )
     per_time = latest_per_key(rows, ["order_id", "_file_time"], "status")
-    linked = neighbours(per_time, ["order_id"], [F.col("_file_time").asc()], ["status"])
+    linked = neighbours(per_time, ["order_id"], ["_file_time"], ["status"])
     return (
         linked.filter(F.col("has_prev") & ~F.col("status").eqNullSafe(F.col("prev_status")))
         .groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))

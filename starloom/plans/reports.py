@@ -181,7 +181,7 @@ def order_amount_quantiles_per_year_approx(spark: SparkSession, folder: str) ->
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every price change between successive versions of a product."""
     history = product_history_frame(spark, folder)
-    linked = neighbours(history, ["product_id"], [F.col(START).asc()], ["price"])
+    linked = neighbours(history, ["product_id"], [START], ["price"])
     old, new = F.col("prev_price"), F.col("price")
     pct = F.when(old.isNull() | new.isNull() | (old == 0), F.lit(None)).otherwise(
         F.lit(100.0) * (new - old) / old

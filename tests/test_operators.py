@@ -89,7 +89,7 @@ def test_prefix_and_neighbours_cross_partitions(spark):
     r = prefix_before(df, ["g"], [F.col("v").desc()], {"c": ("count", "w"), "mn": ("min", "v")},
                       partitions=7)
     assert r.filter(F.col("c") != 49 - F.col("v")).count() == 0
-    n = neighbours(df, ["g"], [F.col("v").asc()], ["v"], partitions=7).collect()
+    n = neighbours(df, ["g"], ["v"], ["v"], partitions=7).collect()
     for row in n:
         assert row.prev_v == (row.v - 1 if row.v > 0 else None)
         assert row.next_v == (row.v + 1 if row.v < 49 else None)
