@@ -128,6 +128,7 @@ def fold_changes(
     sequence_col: str,
     *,
     arrival_col: str | None = None,
+    extra_cols: Sequence[str] = (),
 ) -> DataFrame:
     """History after applying one batch of change rows.
 
@@ -136,13 +137,14 @@ def fold_changes(
     a batch gives the same history.
     """
     keys = list(keys)
-    base_cols = [c for c in history.columns if c not in (START, END)]
-    changes = changes.select(*base_cols)
+    base_cols = [c for c in history.columns if c not in (START, END, *extra_cols)]
+    extra = list(extra_cols)
+    changes = changes.select(*base_cols, *extra)
     touched = changes.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
     on = reduce(lambda a, b: a & b, [history[k].eqNullSafe(touched[f"_t_{k}"]) for k in keys])
     untouched = history.join(touched, on, "left_anti")
-    affected = history.join(touched, on, "left_semi").select(*base_cols)
+    affected = history.join(touched, on, "left_semi").select(*base_cols, *extra)
     rebuilt = scd2_history(
         affected.unionByName(changes), keys, sequence_col, arrival_col=arrival_col
     )
-    return untouched.unionByName(rebuilt)
+    return untouched.unionByName(rebuilt.select(*history.columns))

@@ -153,6 +153,25 @@ class Lakehouse:
         """Overwrite, as the curated jobs do each run."""
         return self.write(df, layer, table, **kw)
 
+    def declare(
+        self, schema: T.StructType, layer: str, table: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Create an empty table with ``schema`` if it does not exist yet."""
+        if self.exists(layer, table, partition_by):
+            return
+        self.ensure_database(layer)
+        location = f"{self.base(layer, table)}/v{1:06d}"
+        data = [f for f in schema.fields if f.name not in partition_by]
+        parts = [schema[c] for c in partition_by]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+        partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name(layer, table)} ({cols}) USING PARQUET{partitioned} "
+            f"LOCATION '{location}'"
+        )
+        marker = self.spark.range(1).select(F.lit(1).alias("version"))
+        marker.write.mode("overwrite").json(f"{self.base(layer, table)}/committed/v{1:06d}")
+
     def upsert(
         self,
         source: DataFrame,
@@ -193,7 +212,7 @@ class Lakehouse:
         in_touched = F.col(partition_col).isin(values)
         if len(values) < len(touched):
             in_touched = in_touched | F.col(partition_col).isNull()
-        merged = merge(target.filter(in_touched), source.select(*target.columns))
+        merged = merge(target.filter(in_touched), source)
         staging = f"{self.base(layer, table)}/staging-{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         location = self.current_location(layer, table)

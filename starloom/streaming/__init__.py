@@ -17,10 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.merge import upsert_if_newer
 from starloom.operators.quality import expect_all_or_drop, observe_failures
-from starloom.operators.scd import END, START, fold_changes
+from starloom.operators.scd import END, START, fold_changes, scd2_history
 from starloom.sources.tables import Lakehouse
 
 
+# Hash buckets of the key that partition a type-2 history table.
+HISTORY_BUCKET = "_key_bucket"
+HISTORY_BUCKETS = 16
+
+
+def key_bucket(keys: list[str], buckets: int):
+    """Partition bucket of a row: a hash of its key columns."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def file_stream(
     spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int
 ) -> DataFrame:
@@ -86,16 +96,20 @@ def stage_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_bat
 
 
 # type-2 fold ---------------------------------------------------------------------------
-def declare_history(lake: Lakehouse, table: str, stage_schema: T.StructType, sequence_col: str) -> None:
-    """Create the empty history target if it does not exist yet."""
-    if lake.exists("gold", table):
-        return
+def declare_history(
+    lake: Lakehouse,
+    table: str,
+    stage_schema: T.StructType,
+    sequence_col: str,
+    bucket_col: str = HISTORY_BUCKET,
+) -> None:
+    """Create the empty history target (partitioned by key bucket) if it does not exist."""
     seq_type = stage_schema[sequence_col].dataType
     fields = list(stage_schema.fields) + [
-        T.StructField(START, seq_type), T.StructField(END, seq_type)
+        T.StructField(START, seq_type), T.StructField(END, seq_type),
+        T.StructField(bucket_col, T.IntegerType()),
     ]
-    empty = lake.spark.createDataFrame([], T.StructType(fields))
-    lake.write(empty, "gold", table)
+    lake.declare(T.StructType(fields), "gold", table, [bucket_col])
 
 
 def fold_history_stream(
@@ -106,20 +120,29 @@ def fold_history_stream(
     sequence_col: str,
     arrival_col: str,
     checkpoint_name: str = "_checkpoint_history",
+    bucket_col: str = HISTORY_BUCKET,
+    buckets: int = HISTORY_BUCKETS,
 ) -> StreamingQuery:
     """Fold every micro-batch of change rows into the type-2 history ``table``.
 
     Rows with a NULL sequence value are set aside. Only the keys present in a batch
-    are re-linked, so late versions close the interval before them.
+    are re-linked, so late versions close the interval before them. The history is
+    partitioned by a hash bucket of the key and a batch rewrites only the buckets
+    of the keys it carries.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col(sequence_col).isNotNull())
         if rows.isEmpty():
             return
-        history = lake.read("gold", table)
-        folded = fold_changes(history, rows, keys, sequence_col, arrival_col=arrival_col)
-        lake.write(folded, "gold", table)
+        rows = rows.withColumn(bucket_col, key_bucket(keys, buckets))
+        lake.upsert(
+            rows, "gold", table, keys, bucket_col,
+            lambda current, src: fold_changes(
+                current, src, keys, sequence_col, arrival_col=arrival_col, extra_cols=[bucket_col]
+            ),
+            first=lambda src: scd2_history(src, keys, sequence_col, arrival_col=arrival_col),
+        )
 
     return _run(
         changes.writeStream.foreachBatch(each_batch)
