@@ -20,6 +20,7 @@ DISCOUNT_FACTOR = "0.90"
 
 
 def register_discount_func(spark: SparkSession) -> None:
+    """Register ``discount_func``: the price a 10% discount leaves, unrounded."""
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION discount_func(p_price DOUBLE) "
         f"RETURNS DOUBLE RETURN p_price * {DISCOUNT_FACTOR}"
@@ -33,6 +34,7 @@ def _upper(brands: pd.Series) -> pd.Series:
 
 
 def register_upper_func(spark: SparkSession) -> None:
+    """Register ``upper_func``: a brand upper-cased with full Unicode case mapping."""
     spark.udf.register("upper_func", _upper)
 
 

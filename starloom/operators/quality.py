@@ -25,6 +25,7 @@ def passes(rule: str) -> Column:
 
 
 def passes_all(rules: dict[str, str]) -> Column:
+    """True when every rule holds."""
     return reduce(lambda a, b: a & b, [passes(r) for r in rules.values()], F.lit(True))
 
 

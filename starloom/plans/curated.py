@@ -52,6 +52,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
 
 
 def clean_regions(raw: DataFrame) -> DataFrame:
+    """Drop the rescue column; names are kept exactly as delivered."""
     return raw.drop(RESCUE)
 
 

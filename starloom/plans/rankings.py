@@ -55,18 +55,22 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_dense_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every curated order row with ``flag``: its dense amount rank within its year."""
     return _orders(spark, folder).transform(dense_rank_step())
 
 
 def orders_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every curated order row with ``rank_flag``: its amount rank (with gaps) in its year."""
     return _orders(spark, folder).transform(rank_step())
 
 
 def orders_row_number_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every curated order row with ``row_flag``: a unique, stable position in its year."""
     return _orders(spark, folder).transform(row_number_step())
 
 
 def orders_all_ranks_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every curated order row with all three year-wise amount rankings."""
     return _orders(spark, folder).transform(all_ranks_step())
 
 

@@ -33,6 +33,7 @@ DISTINCT_RSD = 0.01
 
 
 def product_history_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The type-2 product history over a feed folder, without storing it."""
     configure(spark)
     return product_history(validated_products(clean_products(feeds.products(spark, folder))))
 

@@ -100,6 +100,7 @@ def load_customer_dimension(
 
 # product history ---------------------------------------------------------------------
 def validated_products(cleaned: DataFrame, rules: dict[str, str] = PRODUCT_RULES) -> DataFrame:
+    """Curated product rows that pass every quality rule."""
     return expect_all_or_drop(cleaned, rules)
 
 

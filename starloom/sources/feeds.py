@@ -32,16 +32,20 @@ def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows: one per delivered order version."""
     return read_feed(spark, folder, FEEDS["orders"])
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer rows: one per delivered customer version."""
     return read_feed(spark, folder, FEEDS["customers"])
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product rows: one per delivered product version."""
     return read_feed(spark, folder, FEEDS["products"])
 
 
 def regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw region rows."""
     return read_feed(spark, folder, FEEDS["regions"])
