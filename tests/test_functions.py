@@ -1,3 +1,6 @@
+"""Column expressions and catalog functions. Names, addresses and brands here are
+made up for the tests."""
+
 from datetime import datetime
 
 from pyspark.sql import functions as F

@@ -1,3 +1,6 @@
+"""Operators against brute force and hand-written cases. All rows are made up for
+the tests."""
+
 import random
 from datetime import datetime
 

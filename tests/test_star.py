@@ -1,4 +1,5 @@
-"""Multi-load behaviour of the dimension and fact loads."""
+"""Multi-load behaviour of the dimension and fact loads. Customers, addresses and
+orders here are made up for the tests."""
 
 from datetime import datetime
 

@@ -1,4 +1,5 @@
-"""Checkpointed streams stopped and restarted between arrivals of files."""
+"""Checkpointed streams stopped and restarted between arrivals of files (orders made
+up for the tests)."""
 
 import os
 import tempfile

@@ -1,3 +1,5 @@
+"""Table store behaviour on rows made up for the tests."""
+
 from starloom.plans.common import new_lakehouse
 
 
