@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import collapse_copies
-from starloom.operators.scan import prefix_before
+from starloom.operators.scan import PID, pin_range_partitions, prefix_before, range_sort
 from starloom.session import default_partitions
 
 # Copies of one row are expanded in chunks of this many rows per task.
@@ -119,14 +119,17 @@ def add_row_numbers(
     group_cols = list(group_cols)
     cols = df.columns
     others = [c for c in cols if c not in group_cols and c != value_col]
-    distinct = collapse_copies(df, "_copies")
     order = [_value_order(value_col, descending)] + [F.col(c).asc_nulls_first() for c in others]
+    # Collapsed rows are pinned once; the numbering and the ties table both read them.
+    distinct = pin_range_partitions(
+        collapse_copies(df, "_copies"), range_sort(group_cols, order), partitions
+    )
     numbered = prefix_before(
-        distinct, group_cols, order, {"_before": ("sum", "_copies")}, partitions
+        distinct, group_cols, order, {"_before": ("sum", "_copies")}, already_pinned=True
     ).withColumn("_start", F.coalesce(F.col("_before"), F.lit(0)) + 1)
 
     if dense_col or rank_col:
-        ranks = tie_ranks(distinct, group_cols, value_col, descending=descending,
+        ranks = tie_ranks(distinct.drop(PID), group_cols, value_col, descending=descending,
                           weight_col="_copies", partitions=partitions)
         keep = [*group_cols, value_col]
         if dense_col:

@@ -37,6 +37,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix
     return reduce(lambda a, b: a & b, conds)
 
 
+def range_sort(group_cols: Sequence[str], order_exprs: Sequence[Column]) -> list[Column]:
+    """The sort that the scans range-partition on: groups first, then the order."""
+    return [F.col(g).asc_nulls_first() for g in group_cols] + list(order_exprs)
+
+
 def pin_range_partitions(
     df: DataFrame, sort_exprs: Sequence[Column], partitions: int | None = None
 ) -> DataFrame:
@@ -57,16 +62,20 @@ def prefix_before(
     order_exprs: Sequence[Column],
     aggregates: dict[str, tuple[str, Column | str]],
     partitions: int | None = None,
+    *,
+    already_pinned: bool = False,
 ) -> DataFrame:
     """Add, per output name, an aggregate over the rows of the group strictly before.
 
     ``aggregates`` maps an output column to ``(kind, value)`` with kind one of
     ``sum``, ``count``, ``min`` or ``max``. ``count`` counts rows and ignores the
-    value. The result is NULL when no row comes before (0 for ``count``).
+    value. The result is NULL when no row comes before (0 for ``count``). With
+    ``already_pinned`` the input comes from :func:`pin_range_partitions` on the same
+    sort (group columns ascending, NULL first, then ``order_exprs``).
     """
     group_cols = list(group_cols)
-    sort = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_exprs)
-    pinned = pin_range_partitions(df, sort, partitions)
+    sort = range_sort(group_cols, order_exprs)
+    pinned = df if already_pinned else pin_range_partitions(df, sort, partitions)
 
     seg_win = Window.partitionBy(PID, *group_cols).orderBy(*order_exprs)
     before = seg_win.rowsBetween(Window.unboundedPreceding, -1)
