@@ -43,6 +43,10 @@ def asof_join(
         F.col(left_time).cast("timestamp").alias("_t"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast("timestamp").alias("_start"),
+        # Left rows at one instant may be many identical copies; a seeded random
+        # tie-break spreads them over range partitions (their order is irrelevant,
+        # and the scan pins where each row went).
+        F.rand(7).alias("_tie"),
     )
     starts = right.select(
         F.lit(None).cast(tagged_left.schema["_left"].dataType).alias("_left"),
@@ -50,6 +54,7 @@ def asof_join(
         F.col(right_start).cast("timestamp").alias("_t"),
         F.lit(0).alias("_kind"),
         F.col(right_start).cast("timestamp").alias("_start"),
+        F.lit(0.0).alias("_tie"),
     ).filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
     stream = tagged_left.unionByName(starts, allowMissingColumns=False)
     # Versions sort before left rows at the same instant, so a version starting
@@ -57,8 +62,7 @@ def asof_join(
     scanned = prefix_before(
         stream,
         ["_k"],
-        # The row hash spreads many left rows at one instant over partitions.
-        [F.col("_t").asc_nulls_first(), F.col("_kind").asc(), F.xxhash64("_left").asc()],
+        [F.col("_t").asc_nulls_first(), F.col("_kind").asc(), F.col("_tie").asc()],
         {"_match": ("max", "_start")},
         partitions,
     ).filter(F.col("_kind") == 1)
