@@ -179,6 +179,12 @@ def order_amount_quantiles_per_year_approx(spark: SparkSession, folder: str) ->
     )
 
 
+def current_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue by the status of each order's latest delivered version."""
+    fact = star_frames(spark, folder).fact
+    return fact.groupBy(F.lower("status").alias("status")).agg(*_sales())
+
+
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every price change between successive versions of a product."""
     history = product_history_frame(spark, folder)
@@ -251,7 +257,10 @@ FROM (SELECT product_id, __START_AT AS changed_at, price AS new_price,
              lag(price) OVER w AS old_price, row_number() OVER w AS pos
       FROM ({HIST}) WINDOW w AS (PARTITION BY product_id ORDER BY __START_AT))
 WHERE pos > 1"""
-    return by_year, by_domain, by_channel, by_brand, by_region, top_customers, sales_rank, summary, without, price_changes
+    by_status = f"""SELECT lower(status) AS status, count(*) AS orders, sum(total_amount) AS revenue
+FROM ({FACT}) GROUP BY 1"""
+    return (by_year, by_domain, by_channel, by_brand, by_region, top_customers, sales_rank, summary,
+            without, price_changes, by_status)
 
 
 (
@@ -265,4 +274,5 @@ WHERE pos > 1"""
     CUSTOMER_ORDER_SUMMARY_SQL,
     CUSTOMERS_WITHOUT_ORDERS_SQL,
     PRODUCT_PRICE_CHANGES_SQL,
+    CURRENT_ORDERS_BY_STATUS_SQL,
 ) = _report_sql()
