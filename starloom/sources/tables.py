@@ -24,20 +24,18 @@ from pyspark.sql.utils import AnalysisException
 LAYERS = ("bronze", "silver", "gold")
 
 
-def _sql_literal(value) -> str:
-    """A partition value as Spark SQL literal text."""
+# Characters Spark escapes as %XX in partition folder names.
+_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+# Folder name of the NULL partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_dir_value(value) -> str:
+    """A partition value as it appears in the partition's folder name."""
     if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, (int, float)):
-        return repr(value)
-    if isinstance(value, datetime.datetime):
-        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
-    if isinstance(value, datetime.date):
-        return f"DATE '{value.isoformat()}'"
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
+        return NULL_PARTITION
+    text = value.isoformat(sep=" ") if isinstance(value, datetime.datetime) else str(value)
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in text)
 
 
 class Lakehouse:
@@ -232,17 +230,12 @@ class Lakehouse:
 
     def _clear_partitions(self, layer, table, partition_col, values, target: DataFrame) -> None:
         """Empty partitions whose rows all moved elsewhere (dynamic overwrite only
-        replaces partitions that receive rows)."""
-        others = [f for f in target.schema.fields if f.name != partition_col]
-        empty = self.spark.createDataFrame([], T.StructType(others))
-        view = f"_empty_{uuid.uuid4().hex[:8]}"
-        empty.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{f.name}`" for f in others)
+        replaces partitions that receive rows): each such folder of this table is
+        overwritten with no rows."""
+        others = T.StructType([f for f in target.schema.fields if f.name != partition_col])
+        empty = self.spark.createDataFrame([], others)
+        location = self.current_location(layer, table)
         for value in values:
-            literal = _sql_literal(value)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(layer, table)} "
-                f"PARTITION (`{partition_col}` = {literal}) SELECT {cols} FROM {view}"
-            )
-        self.spark.catalog.dropTempView(view)
+            folder = f"{location}/{partition_col}={_partition_dir_value(value)}"
+            empty.write.mode("overwrite").parquet(folder)
         self.spark.catalog.refreshTable(self.name(layer, table))

@@ -127,3 +127,20 @@ def test_restart_finds_committed_tables(spark):
     assert lake.exists("gold", "DimCustomers")
     dim = load_customer_dimension(lake, _customers(spark, [("A", "a@x", t2)]), t2)
     assert {r.customer_id: r.DimCustomerKey for r in dim.collect()} == {"B": 1, "A": 2}
+
+
+def test_fact_upsert_moves_rows_out_of_the_null_year(spark):
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    lake = new_lakehouse(spark, "test")
+    dim = spark.createDataFrame([(1, "A")], "DimCustomerKey bigint, customer_id string")
+    current = spark.createDataFrame([("P1",)], "product_id string")
+    schema = ("order_id string, customer_id string, product_id string, total_amount double, "
+              "_file_time timestamp, year int")
+    first = spark.createDataFrame(
+        [("O1", "A", "P1", 1.0, t1, None), ("O2", "A", "P1", 2.0, t1, 2023)], schema
+    )
+    load_fact(lake, fact_rows(first, dim, current), ["order_id"])
+    # O1's date becomes readable in a later delivery: it leaves the NULL-year partition.
+    later = spark.createDataFrame([("O1", "A", "P1", 1.0, t2, 2024)], schema)
+    fact = load_fact(lake, fact_rows(later, dim, current), ["order_id"])
+    assert sorted((r.order_id, r.year) for r in fact.collect()) == [("O1", 2024), ("O2", 2023)]
