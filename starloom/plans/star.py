@@ -24,7 +24,6 @@ from starloom.operators.keys import max_key
 from starloom.operators.merge import upsert
 from starloom.operators.quality import PRODUCT_RULES, expect_all_or_drop, rule_failure_counts
 from starloom.operators.scd import (
-    END,
     START,
     current_versions,
     scd1_load,
