@@ -58,3 +58,25 @@ def test_running_counts_do_not_double_count_after_restart(spark):
     run()
     got = {r.status: r.n for r in lake.read("gold", "status_counts").collect()}
     assert got == {"placed": 2, None: 1}
+
+
+def test_stage_counts_rule_failures_while_streaming(spark):
+    from starloom.operators.quality import PRODUCT_RULES
+    from starloom.streaming import stage_validated
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lake = new_lakehouse(spark, "test")
+    rows = [("P1", "pen"), (None, "ink"), ("P3", None), (None, None)]
+    for i, row in enumerate(rows, start=1):
+        when = datetime(2024, 1, i, tzinfo=timezone.utc)
+        path = os.path.join(folder, f"p{i}.parquet")
+        pq.write_table(pa.table({"product_id": [row[0]], "product_name": [row[1]]},
+                                schema=pa.schema([("product_id", pa.string()), ("product_name", pa.string())])),
+                       path)
+        os.utime(path, (when.timestamp(), when.timestamp()))
+    schema = "product_id string, product_name string"
+    totals = stage_validated(lake, file_stream(spark, folder, schema, 2), PRODUCT_RULES, "stage")
+    assert totals == {"_rows": 4, "rule1": 2, "rule2": 2, "_dropped": 3}
+    assert [r.product_id for r in lake.read("gold", "stage").collect()] == ["P1"]
+    again = stage_validated(lake, file_stream(spark, folder, schema, 2), PRODUCT_RULES, "stage")
+    assert again == {} and lake.read("gold", "stage").count() == 1
