@@ -27,7 +27,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import default_partitions
 
 PID = "_scan_pid"
 
@@ -49,11 +48,14 @@ def pin_range_partitions(
 
     The result is checkpointed to the session's checkpoint folder, so later
     passes over it see the same partition of every row, and lost executors do not
-    force the range sampling to be redone.
+    force the range sampling to be redone. Without an explicit count, adaptive
+    execution may merge neighbouring small ranges, which keeps them contiguous.
     """
-    n = partitions or default_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n, *sort_exprs).withColumn(PID, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    if partitions:
+        ranged = df.repartitionByRange(partitions, *sort_exprs)
+    else:
+        ranged = df.repartitionByRange(*sort_exprs)
+    return ranged.withColumn(PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def prefix_before(
