@@ -179,6 +179,7 @@ class Lakehouse:
         partition_col: str,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         first: Callable[[DataFrame], DataFrame] | None = None,
+        key_partitioned: bool = False,
     ) -> DataFrame:
         """Merge ``source`` into a table partitioned by ``partition_col``, rewriting
         only the partitions the merge touches.
@@ -191,19 +192,23 @@ class Lakehouse:
         during the swap is completed by running it again, as merging the same rows
         twice gives the same table. ``merge(current, source)`` computes the new
         contents of the touched partitions; ``first(source)`` the first contents when
-        the table does not exist yet (the source as it is by default).
+        the table does not exist yet (the source as it is by default). With
+        ``key_partitioned`` the partition is a function of the key, rows never move,
+        and the stored table is not searched for the incoming keys.
         """
         keys = list(keys)
         if not self.exists(layer, table, [partition_col]):
             initial = first(source) if first else source
             return self.write(initial, layer, table, partition_by=[partition_col]).select(*source.columns)
         target = self.read(layer, table)
-        incoming = source.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
-        on = reduce(lambda a, b: a & b, [target[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys])
-        stored_at = target.join(incoming, on, "left_semi").select(partition_col)
-        touched = [
-            r[0] for r in source.select(partition_col).union(stored_at).distinct().collect()
-        ]
+        landing = source.select(partition_col)
+        if not key_partitioned:
+            incoming = source.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+            on = reduce(
+                lambda a, b: a & b, [target[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys]
+            )
+            landing = landing.union(target.join(incoming, on, "left_semi").select(partition_col))
+        touched = [r[0] for r in landing.distinct().collect()]
         if not touched:
             return self.read(layer, table).select(*source.columns)
         values = [v for v in touched if v is not None]

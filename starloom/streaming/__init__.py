@@ -142,6 +142,7 @@ def fold_history_stream(
                 current, src, keys, sequence_col, arrival_col=arrival_col, extra_cols=[bucket_col]
             ),
             first=lambda src: scd2_history(src, keys, sequence_col, arrival_col=arrival_col),
+            key_partitioned=True,
         )
 
     return _run(
