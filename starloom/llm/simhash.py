@@ -76,7 +76,7 @@ def trie_pairs(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray, distanc
     # Pairs of nodes as (from, to, from, to, differing bits); a node is first paired with itself.
     frontier = np.stack([starts, ends, starts, ends, np.zeros_like(starts)])
     left, right = [], []
-    for bit in range(63, -1, -1):
+    for bit in range(63, -2, -1):  # after the last bit, only leaves are left
         a, b, c, d, differing = frontier
         same = a == c
         leaves = ~same & (b - a == 1) & (d - c == 1)

@@ -72,8 +72,6 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._words) + len(words) > self._max_words:
-            self._words, self._parts = {}, {}
         known, parts, others = self._words, self._parts, []
         for word in words:
             plain = _PLAIN.fullmatch(word)
@@ -99,10 +97,9 @@ class WordEncoder:
             split = [self._split(t) for t in texts[start:end]]
             words = set().union(*split)
             unseen = words.difference(self._words)
-            if unseen:
-                self._learn(unseen)
-                if len(self._words) == len(unseen):  # those seen before were forgotten
-                    self._learn(words - unseen)
+            if len(self._words) + len(unseen) > self._max_words:
+                self._words, self._parts, unseen = {}, {}, words
+            self._learn(unseen)
             get = self._words.__getitem__
             out += [b"".join(map(get, x)) for x in split]
         return out
