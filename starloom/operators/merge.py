@@ -38,17 +38,17 @@ def upsert(
     """The target after merging ``source`` on ``keys``: update all, insert all.
 
     With ``order_col``, the source is first cut to its latest row per key;
-    without it, a source with repeated keys is ambiguous and rejected.
+    without it, a source with repeated keys is ambiguous and rejected. A column that only
+    one side has is kept, and NULL in the rows of the other.
     """
     keys = list(keys)
     if order_col:
         source = latest_per_key(source, keys, order_col)
     elif check_unique:
         assert_unique(source, keys)
-    source = source.select(*target.columns)
     src_keys, on = _key_match(target, source, keys, null_safe)
     kept = target.join(src_keys, on, "left_anti")
-    return kept.unionByName(source)
+    return kept.unionByName(source, allowMissingColumns=True)
 
 
 def upsert_if_newer(

@@ -172,57 +172,26 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str) -> DataFrame:
     return small.unionByName(big_rows).drop(count_col)
 
 
-def top_k_values(
+def keep_top_k(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     k: int,
     *,
+    rank_col: str,
     dense: bool = True,
     descending: bool = True,
-    buckets: int | None = None,
 ) -> DataFrame:
-    """Distinct (group, value) pairs whose rank (or dense rank) is at most ``k``.
+    """Rows of ``df`` whose value ranks within the top k of its group, with the rank.
 
-    Returns the pairs with column ``_rank``. Values are hashed into buckets; within
-    a bucket only values whose local rank is at most k can be in the global top k,
-    so each group keeps at most ``buckets * k`` candidates before the final rank.
+    Rows are dealt into buckets first. A row in the top k of its group is also in the top
+    k of its bucket, so the final rank sees only each bucket's best rows. Whole rows are
+    carried along; nothing is joined back on the value.
     """
-    group_cols = list(group_cols)
-    n_buckets = buckets or default_partitions(df.sparkSession)
-    ties = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_rows"))
-    ties = ties.withColumn("_bucket", F.pmod(F.xxhash64(value_col), F.lit(n_buckets)))
     order = _value_order(value_col, descending)
+    rank = F.dense_rank if dense else F.rank
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(default_partitions(df.sparkSession)))
     in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(order)
-    if dense:
-        local = F.dense_rank().over(in_bucket)
-    else:
-        local = F.coalesce(
-            F.sum("_rows").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ) + 1
-    candidates = ties.withColumn("_local", local).filter(F.col("_local") <= k)
-    per_group = Window.partitionBy(*group_cols).orderBy(order)
-    if dense:
-        rank = F.dense_rank().over(per_group)
-    else:
-        rank = F.coalesce(
-            F.sum("_rows").over(per_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ) + 1
-    ranked = candidates.withColumn("_rank", rank.cast("int")).filter(F.col("_rank") <= k)
-    return ranked.select(*group_cols, value_col, "_rank")
-
-
-def keep_top_k(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    k: int,
-    *,
-    rank_col: str,
-    dense: bool = True,
-    descending: bool = True,
-) -> DataFrame:
-    """Rows of ``df`` whose value ranks within the top k of its group, with the rank."""
-    top = top_k_values(df, group_cols, value_col, k, dense=dense, descending=descending)
-    top = top.withColumnRenamed("_rank", rank_col)
-    return _null_safe_join(df, top, [*group_cols, value_col], "inner")
+    candidates = df.withColumn("_bucket", bucket).withColumn("_local", rank().over(in_bucket)).filter(F.col("_local") <= k)
+    in_group = Window.partitionBy(*group_cols).orderBy(order)
+    return candidates.drop("_bucket", "_local").withColumn(rank_col, rank().over(in_group)).filter(F.col(rank_col) <= k)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import month_start
+from starloom.operators.dedup import latest_per_key
 from starloom.operators.ranking import keep_top_k
 from starloom.operators.scan import neighbours
 from starloom.plans.curated import clean_products
@@ -89,13 +90,13 @@ def revenue_by_brand_and_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_by_region_and_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and revenue per year and the buyer's home region."""
+    """Orders and revenue per year and the buyer's home region, under its latest name."""
     star = star_frames(spark, folder)
     per_key = star.fact.groupBy("year", CUSTOMER_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_rev")
     )
     homes = star.customers.select(CUSTOMER_KEY, "region_id")
-    names = feeds.regions(spark, folder).select("region_id", "region").distinct()
+    names = latest_per_key(feeds.regions(spark, folder), ["region_id"], "_file_time").select("region_id", "region")
     joined = per_key.join(homes, CUSTOMER_KEY, "left").join(names, "region_id", "left")
     return joined.groupBy("year", "region_id", "region").agg(
         F.sum("_n").cast("bigint").alias("orders"), F.sum("_rev").alias("revenue")
@@ -223,7 +224,7 @@ FROM ({FACT}) GROUP BY 1, 2"""
 FROM ({FACT}) f LEFT JOIN ({CUR}) c ON f.DimProductKey = c.product_id GROUP BY 1, 2"""
     by_region = f"""SELECT f.year, d.region_id, r.region, count(*) AS orders, sum(f.total_amount) AS revenue
 FROM ({FACT}) f LEFT JOIN ({DIM}) d ON f.DimCustomerKey = d.DimCustomerKey
-LEFT JOIN (SELECT DISTINCT region_id, region FROM region_feed) r ON d.region_id = r.region_id
+LEFT JOIN (SELECT region_id, arg_max(region, _file_time) AS region FROM region_feed GROUP BY region_id) r ON d.region_id = r.region_id
 GROUP BY 1, 2, 3"""
     top_customers = f"""
 WITH s AS (SELECT year, DimCustomerKey, sum(total_amount) AS spend, count(*) AS orders FROM ({FACT})
