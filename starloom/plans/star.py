@@ -85,7 +85,7 @@ def customer_dimension_rows(
         max_existing_key=base, load_time=load_time,
         compare_cols=CUSTOMER_ATTRIBUTES if changed_only else None,
     )
-    return upsert(existing, rows.select(*existing.columns), [CUSTOMER_KEY], check_unique=False)
+    return upsert(existing, rows, [CUSTOMER_KEY], check_unique=False)
 
 
 def load_customer_dimension(

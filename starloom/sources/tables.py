@@ -11,6 +11,7 @@ a first load.
 
 from __future__ import annotations
 
+import json
 import datetime
 import uuid
 from collections.abc import Callable, Sequence
@@ -89,23 +90,22 @@ class Lakehouse:
 
     # catalog --------------------------------------------------------------------
     def register(
-        self, layer: str, table: str, location: str, partition_by: Sequence[str] = ()
+        self, layer: str, table: str, location: str, partition_by: Sequence[str] = (),
+        schema: T.StructType | None = None,
     ) -> None:
         """Name the files at ``location``; re-point the name if it exists elsewhere.
 
-        A partitioned table keeps one catalog entry per partition, each with its own
-        folder, so moving it to a new version drops the entry (the table is external:
-        its files stay) and registers the new folder afresh.
+        The entry gets ``schema``, or what Spark reads from the files without one. An
+        entry that exists is dropped and made afresh (the table is external: its files
+        stay), so columns that are new in this version are part of it.
         """
         self.ensure_database(layer)
         name = self.name(layer, table)
-        if self.spark.catalog.tableExists(name) and partition_by:
-            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(
-                "col_name = 'Location'"
-            ).first()
-            if current is None or current.data_type.rstrip("/") != location.rstrip("/"):
-                self.spark.sql(f"DROP TABLE {name}")
-        if self.spark.catalog.tableExists(name):
+        if schema is not None or partition_by:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if schema is not None:
+            self._create(name, schema, location, partition_by)
+        elif self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         else:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING PARQUET LOCATION '{location}'")
@@ -113,6 +113,22 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
+    def _create(self, name: str, schema: T.StructType, location: str, partition_by: Sequence[str]) -> None:
+        fields = [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {name} ({cols}) USING PARQUET{partitioned} LOCATION '{location}'")
+
+    def _commit(self, layer: str, table: str, version: int, schema: T.StructType) -> None:
+        """Mark a version as complete, with its schema for later sessions."""
+        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(schema.json()).alias("schema"))
+        marker.write.mode("overwrite").json(f"{self.base(layer, table)}/committed/v{version:06d}")
+
+    def _committed_schema(self, layer: str, table: str) -> T.StructType | None:
+        version = self._committed_versions(layer, table)[-1]
+        marker = self.spark.read.json(f"{self.base(layer, table)}/committed/v{version:06d}").first()
+        return T.StructType.fromJson(json.loads(marker["schema"])) if "schema" in marker else None
+
     def exists(self, layer: str, table: str, partition_by: Sequence[str] = ()) -> bool:
         """Whether the table exists, re-registering it from storage after a restart."""
         if self.spark.catalog.tableExists(self.name(layer, table)):
@@ -120,7 +136,7 @@ class Lakehouse:
         location = self.current_location(layer, table)
         if location is None:
             return False
-        self.register(layer, table, location, partition_by)
+        self.register(layer, table, location, partition_by, self._committed_schema(layer, table))
         return True
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -142,9 +158,8 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        marker = self.spark.range(1).select(F.lit(version).alias("version"))
-        marker.write.mode("overwrite").json(f"{self.base(layer, table)}/committed/v{version:06d}")
-        self.register(layer, table, location, partition_by)
+        self._commit(layer, table, version, df.schema)
+        self.register(layer, table, location, partition_by, df.schema)
         return self.read(layer, table)
 
     def overwrite(self, df: DataFrame, layer: str, table: str, **kw) -> DataFrame:
@@ -159,16 +174,8 @@ class Lakehouse:
             return
         self.ensure_database(layer)
         location = f"{self.base(layer, table)}/v{1:06d}"
-        data = [f for f in schema.fields if f.name not in partition_by]
-        parts = [schema[c] for c in partition_by]
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
-        partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name(layer, table)} ({cols}) USING PARQUET{partitioned} "
-            f"LOCATION '{location}'"
-        )
-        marker = self.spark.range(1).select(F.lit(1).alias("version"))
-        marker.write.mode("overwrite").json(f"{self.base(layer, table)}/committed/v{1:06d}")
+        self._create(self.name(layer, table), schema, location, partition_by)
+        self._commit(layer, table, 1, schema)
 
     def upsert(
         self,

@@ -9,10 +9,12 @@ after a failure before its commit changes nothing.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.merge import upsert_if_newer
@@ -51,6 +53,44 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+class _BatchCounts(StreamingQueryListener):
+    """Observed counts of every micro-batch, however many there are."""
+
+    def __init__(self, metrics: str):
+        self._metrics = metrics
+        self._batches: dict[tuple[str, int], dict[str, int]] = {}
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        row = event.progress.observedMetrics.get(self._metrics)
+        if row is not None:  # a batch that is reported twice counts once
+            self._batches[str(event.progress.runId), event.progress.batchId] = row.asDict()
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def totals(self, query: StreamingQuery, wait: float = 60.0) -> dict[str, int]:
+        """Sums over the batches of ``query``, which has ended; events arrive a little later."""
+        run = str(query.runId)
+        with self._news:
+            if not self._news.wait_for(lambda: run in self._ended, wait):
+                raise TimeoutError("the stream's last metrics did not arrive")
+        out: dict[str, int] = {}
+        for (owner, _), row in self._batches.items():
+            for name, value in row.items() if owner == run else ():
+                out[name] = out.get(name, 0) + int(value or 0)
+        return out
+
+
 # validated stage -----------------------------------------------------------------------
 def stage_validated(
     lake: Lakehouse,
@@ -66,6 +106,8 @@ def stage_validated(
     """
     path = lake.base("gold", table)
     observed = observe_failures(rows, rules, metrics)
+    counts = _BatchCounts(metrics)
+    rows.sparkSession.streams.addListener(counts)
     query = _run(
         expect_all_or_drop(observed, rules)
         .writeStream.format("parquet")
@@ -74,11 +116,8 @@ def stage_validated(
         .trigger(availableNow=True)
         .start()
     )
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        row = progress.observedMetrics.get(metrics) or {}
-        for name, value in (row if isinstance(row, dict) else row.asDict()).items():
-            totals[name] = totals.get(name, 0) + int(value or 0)
+    totals = counts.totals(query)
+    rows.sparkSession.streams.removeListener(counts)
     lake.register("gold", table, path)
     return totals
 

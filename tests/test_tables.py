@@ -17,3 +17,19 @@ def test_rewriting_a_table_by_name_sees_new_contents(spark):
     lake.write(spark.createDataFrame([(1,)], "id int"), "silver", "u")
     table = lake.write(spark.createDataFrame([(2,), (3,)], "id int"), "silver", "u")
     assert sorted(r.id for r in table.collect()) == [2, 3]
+
+
+def test_columns_that_are_new_in_a_rewrite_are_read_back(spark):
+    lake = new_lakehouse(spark, "test")
+    lake.write(spark.createDataFrame([(1,)], "id int"), "gold", "g")
+    table = lake.write(spark.createDataFrame([(1, "web")], "id int, channel string"), "gold", "g")
+    assert [tuple(r) for r in table.collect()] == [(1, "web")]
+
+
+def test_an_empty_partitioned_table_keeps_its_schema_after_a_restart(spark):
+    lake = new_lakehouse(spark, "test")
+    empty = spark.createDataFrame([], "id int, year int")
+    assert lake.write(empty, "silver", "e", partition_by=["year"]).count() == 0
+    spark.sql(f"DROP TABLE {lake.name('silver', 'e')}")  # as if the session's catalog was new
+    assert lake.exists("silver", "e", ["year"])
+    assert dict(lake.read("silver", "e").dtypes) == {"id": "int", "year": "int"}
