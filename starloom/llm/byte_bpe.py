@@ -56,7 +56,7 @@ class ByteBPE:
     forgotten and worked out again.
     """
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, max_words: int = 600_000, max_pairs: int = 2_000_000):
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, max_words: int = 600_000, max_pairs: int = 600_000):
         import ahocorasick
         import regex
 
