@@ -7,6 +7,11 @@ write leaves the previous version in force. After the data is committed a small
 marker row is written under ``committed/``; a new session that finds no catalog
 entry re-registers the newest committed version, so a restart is not mistaken for
 a first load.
+
+An upsert writes only the partitions it changes, to a folder of their own. The marker of
+the new version lists where each such partition now lies; all others stay where they
+were. Until the marker is there, the version before it is whole and in force, so an
+upsert that is interrupted anywhere can simply be run again.
 """
 
 from __future__ import annotations
@@ -39,6 +44,13 @@ def _partition_dir_value(value) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in text)
 
 
+def _sql_literal(value: str | None) -> str:
+    if value is None:
+        return "NULL"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 class Lakehouse:
     """Table store: one database per layer, ``<namespace>_<layer>``."""
 
@@ -46,6 +58,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        self._opened: dict[str, int] = {}  # the version each name was last pointed at
 
     # names and places -----------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -82,11 +95,24 @@ class Lakehouse:
             return []
         return sorted(int(r.v) for r in rows if r.v)
 
-    def current_location(self, layer: str, table: str) -> str | None:
+    def _marker(self, layer: str, table: str) -> dict | None:
+        """What was committed last: version, schema, location and partitions that lie elsewhere."""
         versions = self._committed_versions(layer, table)
         if not versions:
             return None
-        return f"{self.base(layer, table)}/v{versions[-1]:06d}"
+        row = self.spark.read.json(f"{self.base(layer, table)}/committed/v{versions[-1]:06d}").first().asDict()
+        return {
+            "version": versions[-1],
+            "schema": T.StructType.fromJson(json.loads(row["schema"])) if row.get("schema") else None,
+            "location": row.get("location") or f"{self.base(layer, table)}/v{versions[-1]:06d}",
+            "moved": json.loads(row.get("moved") or "[]"),
+        }
+
+    def current_location(self, layer: str, table: str) -> str | None:
+        """The folder of the newest version. Partitions that upserts changed lie elsewhere,
+        so read a table that has had upserts by its name."""
+        marker = self._marker(layer, table)
+        return marker["location"] if marker else None
 
     # catalog --------------------------------------------------------------------
     def register(
@@ -119,24 +145,36 @@ class Lakehouse:
         partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE {name} ({cols}) USING PARQUET{partitioned} LOCATION '{location}'")
 
-    def _commit(self, layer: str, table: str, version: int, schema: T.StructType) -> None:
-        """Mark a version as complete, with its schema for later sessions."""
-        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(schema.json()).alias("schema"))
-        marker.write.mode("overwrite").json(f"{self.base(layer, table)}/committed/v{version:06d}")
+    def _commit(
+        self, layer: str, table: str, version: int, schema: T.StructType, location: str, moved: Sequence[Sequence] = ()
+    ) -> None:
+        """Mark a version as complete, with all that a later session needs to read it."""
+        marker = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.lit(schema.json()).alias("schema"),
+            F.lit(location).alias("location"), F.lit(json.dumps(list(moved))).alias("moved"),
+        )
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.base(layer, table)}/committed/v{version:06d}")
 
-    def _committed_schema(self, layer: str, table: str) -> T.StructType | None:
-        version = self._committed_versions(layer, table)[-1]
-        marker = self.spark.read.json(f"{self.base(layer, table)}/committed/v{version:06d}").first()
-        return T.StructType.fromJson(json.loads(marker["schema"])) if "schema" in marker else None
+    def _open(self, layer: str, table: str, marker: dict, partition_by: Sequence[str]) -> None:
+        """Point the catalog name at a committed version."""
+        self.register(layer, table, marker["location"], partition_by, marker["schema"])
+        name = self.name(layer, table)
+        for value, folder in marker["moved"]:
+            partition = f"PARTITION (`{partition_by[0]}` = {_sql_literal(value)})"
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
+            if folder:
+                self.spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(name)
+        self._opened[name] = marker["version"]
 
     def exists(self, layer: str, table: str, partition_by: Sequence[str] = ()) -> bool:
         """Whether the table exists, re-registering it from storage after a restart."""
         if self.spark.catalog.tableExists(self.name(layer, table)):
             return True
-        location = self.current_location(layer, table)
-        if location is None:
+        marker = self._marker(layer, table)
+        if marker is None:
             return False
-        self.register(layer, table, location, partition_by, self._committed_schema(layer, table))
+        self._open(layer, table, marker, partition_by)
         return True
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -158,8 +196,9 @@ class Lakehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        self._commit(layer, table, version, df.schema)
+        self._commit(layer, table, version, df.schema, location)
         self.register(layer, table, location, partition_by, df.schema)
+        self._opened[self.name(layer, table)] = version
         return self.read(layer, table)
 
     def overwrite(self, df: DataFrame, layer: str, table: str, **kw) -> DataFrame:
@@ -174,8 +213,9 @@ class Lakehouse:
             return
         self.ensure_database(layer)
         location = f"{self.base(layer, table)}/v{1:06d}"
-        self._create(self.name(layer, table), schema, location, partition_by)
-        self._commit(layer, table, 1, schema)
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
+        self._commit(layer, table, 1, schema, location)
+        self.register(layer, table, location, partition_by, schema)
 
     def upsert(
         self,
@@ -192,21 +232,23 @@ class Lakehouse:
         only the partitions the merge touches.
 
         Touched partitions are those of the incoming rows and those where rows with
-        the incoming keys are stored now (a row may move to another partition). The
-        merged rows of those partitions are staged in a new folder first, because a
-        job cannot overwrite files it reads, and then swapped in with Spark's dynamic
-        partition overwrite; every other partition stays as it is. A load interrupted
-        during the swap is completed by running it again, as merging the same rows
-        twice gives the same table. ``merge(current, source)`` computes the new
-        contents of the touched partitions; ``first(source)`` the first contents when
-        the table does not exist yet (the source as it is by default). With
-        ``key_partitioned`` the partition is a function of the key, rows never move,
-        and the stored table is not searched for the incoming keys.
+        the incoming keys are stored now (a row may move to another partition). Their
+        merged rows are written to a new folder and published together (see the top of
+        this module); every other partition stays as it is. ``merge(current, source)``
+        computes the new contents of the touched partitions, and may add columns;
+        ``first(source)`` the first contents when the table does not exist yet (the
+        source as it is by default). With ``key_partitioned`` the partition is a
+        function of the key, rows never move, and the stored table is not searched for
+        the incoming keys. The values of ``partition_col`` pass through the driver, so
+        it must have few of them, such as years or hash buckets.
         """
         keys = list(keys)
         if not self.exists(layer, table, [partition_col]):
             initial = first(source) if first else source
             return self.write(initial, layer, table, partition_by=[partition_col]).select(*source.columns)
+        marker = self._marker(layer, table)
+        if self._opened.get(self.name(layer, table)) != marker["version"]:
+            self._open(layer, table, marker, [partition_col])  # a load may have ended just before this
         target = self.read(layer, table)
         landing = source.select(partition_col)
         if not key_partitioned:
@@ -223,31 +265,16 @@ class Lakehouse:
         if len(values) < len(touched):
             in_touched = in_touched | F.col(partition_col).isNull()
         merged = merge(target.filter(in_touched), source)
-        staging = f"{self.base(layer, table)}/staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        location = self.current_location(layer, table)
-        staged = self.spark.read.parquet(staging).select(*target.columns)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(location)
-        )
-        self.register(layer, table, location, [partition_col])
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        emptied = [v for v in touched if v not in present]
-        if emptied:
-            self._clear_partitions(layer, table, partition_col, emptied, target)
+        folder = f"{self.base(layer, table)}/changed-{uuid.uuid4().hex[:12]}"
+        merged.write.partitionBy(partition_col).parquet(folder)
+        written = self.spark.read.schema(merged.schema).parquet(folder)
+        present = {r[0] for r in written.select(partition_col).distinct().collect()}
+        moved = {value: place for value, place in marker["moved"]}
+        for value in touched:
+            text = None if value is None else str(value)
+            place = f"{folder}/{partition_col}={_partition_dir_value(value)}"
+            moved[text] = place if value in present else None
+        version = marker["version"] + 1
+        self._commit(layer, table, version, merged.schema, marker["location"], list(moved.items()))
+        self._open(layer, table, self._marker(layer, table), [partition_col])
         return self.read(layer, table).select(*source.columns)
-
-    def _clear_partitions(self, layer, table, partition_col, values, target: DataFrame) -> None:
-        """Empty partitions whose rows all moved elsewhere (dynamic overwrite only
-        replaces partitions that receive rows): each such folder of this table is
-        overwritten with no rows."""
-        others = T.StructType([f for f in target.schema.fields if f.name != partition_col])
-        empty = self.spark.createDataFrame([], others)
-        location = self.current_location(layer, table)
-        for value in values:
-            folder = f"{location}/{partition_col}={_partition_dir_value(value)}"
-            empty.write.mode("overwrite").parquet(folder)
-        self.spark.catalog.refreshTable(self.name(layer, table))
