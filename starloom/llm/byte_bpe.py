@@ -7,14 +7,16 @@ left to right, takes the longest token that may follow the one before it, and st
 back where nothing fits. Two tokens may stand side by side exactly if merging their
 joined bytes gives the same two tokens again, and the ids in which every neighbouring
 pair may stand are the ids that merging would give. The answers are remembered, as are
-whole words, because a corpus repeats both.
+words and what stands between two spaces, because a corpus repeats them all.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import re
 import struct
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,11 @@ from starloom.llm.corpus import read_table, tokenizer_file
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# A space with a character other than white space after it always starts a new match of that
+# pattern, so a text can be cut there and its pieces encoded apart. (Python's own \s has four
+# control characters too many.)
+_CUT = re.compile(r" (?=[\S\x1c-\x1f])")
+_OTHER_SPACE = re.compile(r" (?:[^\S\x1c-\x1f]|\Z)")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,20 +56,32 @@ def merge(word: bytes, ranks: dict[bytes, int], below: int | None = None) -> lis
     return parts
 
 
-class ByteBPE:
-    """Encoder and decoder for one rank file.
+class _Remembered(dict):
+    """Answers worked out when first asked for. All are forgotten once there are ``most``, and
+    those to questions of over 64 characters at once."""
+
+    def __init__(self, answer: Callable, most: int):
+        self._answer, self._most = answer, most
+
+    def __missing__(self, question):
+        answer = self._answer(question)
+        if len(question) <= 64:
+            if len(self) >= self._most:
+                self.clear()
+            self[question] = answer
+        return answer
 
-    ``max_words`` and ``max_pairs`` bound what is remembered; beyond them it is
-    forgotten and worked out again.
-    """
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, max_words: int = 600_000, max_pairs: int = 600_000):
+class ByteBPE:
+    """Encoder and decoder for one rank file. Remembers up to ``most`` words, pieces and pairs."""
+
+    def __init__(self, path: str, most: int = 600_000):
         import ahocorasick
         import regex
 
         self._ranks = read_ranks(path)
         self._tokens = {rank: token for token, rank in self._ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split = regex.compile(SPLIT_PATTERN).findall
         self._automaton = ahocorasick.Automaton()
         # The tokens that hold the first or last byte of a token while it is merged, smallest first.
         self._first: dict[int, list[int]] = {}
@@ -85,25 +104,18 @@ class ByteBPE:
             )
             for rank, token in self._tokens.items()
         }
-        self._max_words, self._max_pairs = max_words, max_pairs
-        self._words: dict[str, bytes] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
-
-    def _may_follow(self, left: int, right: int) -> bool:
-        known = self._pairs.get((left, right))
-        if known is None:
-            if len(self._pairs) >= self._max_pairs:
-                self._pairs.clear()
-            known = self._pairs[left, right] = self._stay_apart(left, right)
-        return known
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+        self._sizes = {rank: len(token) for rank, token in self._tokens.items()}
+        self._may_follow = _Remembered(self._stay_apart, most)
+        self._words = _Remembered(self._packed, most)
+        self._after_space = _Remembered(lambda piece: self._matches(f" {piece}"), most)
+
+    def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Whether merging the joined bytes of two tokens never joins across their border.
 
         Merges happen in the order of their ranks, so follow the two tokens beside the
         border as they grow, and see if joining them ever comes first.
         """
-        before, after, never = self._last[left], self._first[right], len(self._ranks)
+        before, after, never = self._last[pair[0]], self._first[pair[1]], len(self._ranks)
         i = j = 0
         while True:
             grows_left = before[i + 1] if i + 1 < len(before) else never
@@ -126,37 +138,38 @@ class ByteBPE:
         untried: list[int | None] = [None] * len(word)
         for end, (length, rank) in self._automaton.iter(word.decode("latin-1")):
             untried[end + 1 - length] = rank
-        tokens, shorter, may_follow = self._tokens, self._shorter, self._may_follow
+        sizes, shorter, may_follow = self._sizes, self._shorter, self._may_follow
         ids: list[int] = []
         at, size = 0, len(word)
         while at < size:
             rank = untried[at]
             while rank is not None:
-                end = at + len(tokens[rank])
+                end = at + sizes[rank]
                 # Where nothing is left to try, no ids lead on, whichever way one arrives.
-                if (end == size or untried[end] is not None) and (not ids or may_follow(ids[-1], rank)):
+                if (end == size or untried[end] is not None) and (not ids or may_follow[ids[-1], rank]):
                     break
                 rank = shorter[rank]
             if rank is None:
                 untried[at] = None
-                at -= len(tokens[ids.pop()])
+                at -= sizes[ids.pop()]
             else:
                 untried[at] = shorter[rank]
                 ids.append(rank)
                 at = end
         return ids
 
-    def _learn(self, word: str) -> bytes:
-        if len(self._words) >= self._max_words:
-            self._words.clear()
+    def _packed(self, word: str) -> bytes:
         ids = self.encode_word(word.encode())
-        self._words[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _matches(self, piece: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, self._split(piece)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        known, learn = self._words.get, self._learn
-        return b"".join([known(w) or learn(w) for w in self._split(text or "")])
+        text = text or ""
+        first, *others = _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+        return self._matches(first) + b"".join(map(self._after_space.__getitem__, others))
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that packed ``ids`` stand for."""

@@ -45,11 +45,24 @@ def test_word_tokens_match_the_library():
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_byte_bpe_cuts_texts_at_any_white_space_as_the_library_does():
+    import tiktoken
+
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    own = byte_bpe.ByteBPE(path)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    draw = random.Random(3)
+    marks = ["a", "it's", "!", "7", "é", " ", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u2003", "\u200b", "\u3000"]
+    for _ in range(3000):
+        text = "".join(draw.choices(marks, k=draw.randrange(12)))
+        assert list(memoryview(own.encode(text)).cast("I")) == library.encode_ordinary(text), repr(text)
+
+
 def test_byte_bpe_matches_the_library_and_round_trips():
     import tiktoken
 
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    own = byte_bpe.ByteBPE(path, max_words=500)
+    own = byte_bpe.ByteBPE(path, most=500)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
     for text in texts(2, 3000) + [t for t in ODD if t] + ["a" * 5000]:
         ids = own.encode(text)
