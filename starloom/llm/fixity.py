@@ -57,11 +57,13 @@ def differences(left: DataFrame, right: DataFrame, stretch: int = 1 << 26, fanou
     Returns ``file``, ``record_offset``, ``left_digest``, ``right_digest`` and ``problem``:
     ``changed``, or ``missing_left`` or ``missing_right`` if only the other replica has a
     record there. A record whose offset moved is missing at one place on each side.
+
+    Trees of different height are compared from the top of the lower one, where both have nodes.
     """
     tops = [t.agg(F.max("level")).first()[0] or 0 for t in (left, right)]
     keys = ["file", "place"]
     suspects: DataFrame | None = None
-    for number in range(max(tops), -1, -1):
+    for number in range(min(tops), -1, -1):
         sides = []
         for tree, name in ((left, "left_digest"), (right, "right_digest")):
             nodes = tree.where(F.col("level") == number)

@@ -193,6 +193,18 @@ def test_fixity_audit_finds_the_damage(spark):
     assert fixity.differences(trees[0], trees[0], stretch=10_000, fanout=2).count() == 0
 
 
+def test_fixity_audit_of_trees_of_different_height(spark):
+    schema = "warc_file string, record_offset long, record binary"
+    long = [("a", i * 1000, b"same") for i in range(100)]
+    short = [*long[:5], ("b", 0, b"only here")]
+    trees = [fixity.hash_tree(spark.createDataFrame(x, schema), stretch=10_000, fanout=2) for x in (long, short)]
+    lost = {("a", i * 1000) for i in range(5, 100)}
+    for sides, there, here in ((trees, "missing_right", "missing_left"), (trees[::-1], "missing_left", "missing_right")):
+        found = fixity.differences(*sides, stretch=10_000, fanout=2).collect()
+        assert {(r.file, r.record_offset, r.problem) for r in found} == {(*x, there) for x in lost} | {("b", 0, here)}
+        assert len(found) == 96
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     path = tokenizer_file("word_bpe_49k.json")
