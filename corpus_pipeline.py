@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import language_id, packing, simhash, toxicity
-from starloom.llm.corpus import in_fold, read_table, stored, tokenizer_file
+from starloom.llm.corpus import in_fold, read_table, stored, tokenizer_file, unused_name
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +28,13 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Ids are unique."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document of each group of near duplicates: the first row with the smallest id, if any has one."""
+    row, rank = unused_name(docs, "row"), unused_name(docs, "rank")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    groups = simhash.near_duplicates(numbered.withColumn(rank, order), doc_id=rank, shingle=3, distance=2)
+    kept = groups.where(F.col("doc_id.row") == F.col("component_id.row")).select(F.col("doc_id.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

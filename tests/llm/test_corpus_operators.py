@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import (
     byte_bpe, components, fixity, language_id, packing, quality_model, simhash, text_outliers, token_counts,
     toxicity, vector_links, word_tokens,
@@ -114,6 +115,17 @@ def test_near_duplicates_of_odd_texts(docs):
     assert got[9].component_id == 4  # the same text
 
 
+def test_one_document_of_each_group_is_kept(spark):
+    one, two, three = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (3, three), (None, three), (3, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (3, two), (3, three)]
+    unnamed = corpus_pipeline.without_near_duplicates(spark, docs.where("doc_id is null"), "")
+    assert sorted(r.text for r in unnamed.collect()) == sorted([one, two, three])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (1, 0)]
     got = components.components(spark.createDataFrame(links, "a long, b long")).collect()
