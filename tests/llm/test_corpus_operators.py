@@ -185,6 +185,22 @@ def test_hidden_words_are_restored_and_scored(spark):
     assert model.score("the cat sat on the mat") < 0.5 and 0 <= model.score(None) < 0.5
 
 
+def test_hidden_words_among_others(spark):
+    # Sentences made up for the test.
+    clean = ["the cat sat on a mat", "a good man and you saw the letter", "you took all the books"] * 20
+    rude = ["you are a stupid man", "what an idiot you are"] * 15
+    letters = toxicity.letter_model(spark.createDataFrame([(t,) for t in [*clean, *rude]], "text string"))
+    model = toxicity.fit([*clean, *rude], [0] * 60 + [1] * 30, letters, 0.3)
+    for written, meant in {
+        "a s t u p i d man": "a stupid man", "y o u i d i o t": "you idiot", "1 d 1 0 t": "idiot", "$ t u p 1 d": "stupid",
+        "s.t.u.p.1.d": "stupid", "idio7": "idiot", "stuupid": "stupid", "an i d i o t, you": "an idiot, you",
+    }.items():
+        assert toxicity.restored(written, letters, model.words) == meant
+        assert model.score(f"the cat saw {written}") > 0.5
+    for written in ("a good letter", "all the books!", "1 2 3 4 5", "a b c 1 2 3", "a 5 | b 7 | c 1"):
+        assert model.score(written) < 0.5
+
+
 def test_quality_model_learns_an_interaction():
     rng = np.random.default_rng(6)
     x = rng.random((4000, len(quality_model.MEASURES)))
