@@ -30,24 +30,24 @@ class CoverTree:
     """Vectors of whole numbers with labels and ids; equal vectors of one label are one entry.
 
     Below the root, labels are kept apart in up to 16 parts, so that a search for one label
-    reads little of the others.
+    reads little of the others. A node stays a leaf if its children would not reach much less far
+    than itself: then the vectors have no structure that a search could use.
     """
 
     def __init__(self, vectors: np.ndarray, labels: list, ids: list[list], leaf: int = 256, width: int = 16):
-        self.vectors, self.labels, self.ids = vectors, labels, ids
         lengths = np.einsum("ij,ij->i", vectors, vectors)
         self.cap = float(lengths.max())
         points = np.column_stack([vectors, np.sqrt(self.cap - lengths)])
         number = {label: i for i, label in enumerate(dict.fromkeys(labels))}
-        self.codes = np.array([number[label] for label in labels])
+        codes = np.array([number[label] for label in labels])
         self.number = number
         self.centres: list[int] = []
         self.radii: list[float] = []
-        self.below: list[list[int] | np.ndarray] = []  # numbers of child nodes, or the entries of a leaf
+        self.below: list[list[int] | np.ndarray | slice] = []  # child nodes, or the entries of a leaf
         self.parts: dict[int, int] = {}
         waiting = []
         for part in range(min(_LABEL_PARTS, len(number))):
-            members = np.flatnonzero(self.codes % _LABEL_PARTS == part)
+            members = np.flatnonzero(codes % _LABEL_PARTS == part)
             self.parts[part] = self._node(members[0], self._distances(points, members, members[0]).max())
             waiting.append((self.parts[part], members))
         while waiting:
@@ -63,7 +63,7 @@ class CoverTree:
                 closer = distance < near
                 owner[closer], near[closer] = len(chosen), distance[closer]
                 chosen.append(furthest)
-            if len(chosen) == 1:
+            if near.max() > 0.7 * self.radii[node]:
                 self.below[node] = members
                 continue
             children = []
@@ -75,6 +75,15 @@ class CoverTree:
             self.below[node] = children
         self.middle = vectors[self.centres]
         self.reach = np.array(self.radii)
+        leaves = [node for node, below in enumerate(self.below) if not isinstance(below, list)]
+        order = np.concatenate([self.below[node] for node in leaves])
+        end = 0
+        for node in leaves:  # entries of one leaf lie side by side
+            start, end = end, end + len(self.below[node])
+            self.below[node] = slice(start, end)
+        # Products of numbers of this length are whole, and exact in the smaller type.
+        self.vectors = vectors[order].astype(np.float32 if self.cap < 1 << 24 else np.float64)
+        self.codes, self.ids = codes[order], [ids[i] for i in order.tolist()]
 
     def _node(self, centre: int, radius: float) -> int:
         self.centres.append(int(centre))
@@ -96,9 +105,13 @@ class CoverTree:
 
     def best(
         self, anchor: np.ndarray, bounds: tuple[list[float], list[float]], count: int, label, same: bool, without=None,
-        least: float = -np.inf, most: float = np.inf,
+        least: float = -np.inf, most: float = np.inf, known: dict[int, np.ndarray] | None = None,
     ) -> list[tuple[float, object]]:
-        """The first ``count`` (score, id) of the same or another label with scores in [least, most]."""
+        """The first ``count`` (score, id) of the same or another label with scores in [least, most].
+
+        ``known`` keeps the scores of the leaves visited, for further searches by the same anchor.
+        """
+        known = {} if known is None else known
         low, high = bounds
         code = self.number.get(label, -1)
         if same and code < 0:
@@ -117,11 +130,13 @@ class CoverTree:
                     if high[n] >= least and low[n] <= most:
                         heapq.heappush(queue, (-high[n], n))
                 continue
-            scores = self.vectors[below] @ anchor
-            fits = (scores >= least) & (scores <= most) & ((self.codes[below] == code) == same)
-            if len(found) == count:
-                fits &= scores >= -found[-1][0]
-            entries, scores = below[fits], scores[fits]
+            if node not in known:
+                scores = self.vectors[below] @ anchor.astype(self.vectors.dtype)
+                known[node] = np.where((self.codes[below] == code) == same, scores, np.nan)
+            scores = known[node]
+            lowest = max(least, -found[-1][0]) if len(found) == count else least
+            fits = np.flatnonzero((scores >= lowest) & (scores <= most))
+            entries, scores = below.start + fits, scores[fits].astype(float)
             if len(scores) > count + 1:  # one more, in case the anchor is among them
                 enough = scores >= np.partition(scores, -count - 1)[-count - 1]
                 entries, scores = entries[enough], scores[enough]
@@ -138,41 +153,56 @@ def _visit(
 
     An anchor without ``known`` positives looks for them; one with them looks for negatives.
     """
-    block, tree, waiting = None, None, []
+    place, tree, waiting = None, None, []
     for batch in batches:
         out = []
-        for row in batch.to_pylist():
-            place = (row["size"], row["block"], row["turn"])
-            if place != block:
-                block, tree, waiting = place, None, []
-            if row["anchor"] is None:
-                waiting.append(row)
+        asks = batch["anchor"].is_valid().to_numpy(zero_copy_only=False)
+        keys = np.stack([batch.column(i).to_numpy() for i in range(3)] + [asks])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if start == end:
                 continue
-            if tree is None:
-                if not waiting:
-                    continue
-                vectors = np.array([r["vector"] for r in waiting], float).reshape(len(waiting), -1)
-                tree = CoverTree(vectors, [r["label"] for r in waiting], [r["ids"] for r in waiting])
-                waiting = []
-            anchor, own = np.array(row["vector"], float), row["ids"][0]
-            bounds = tree.bounds(anchor)
-            if row["known"] is None:
-                out += [(row["anchor"], None, i, s) for s, i in tree.best(anchor, bounds, positives, row["label"], True, own)]
+            part = batch.slice(start, end - start)
+            if place != tuple(keys[:3, start]):
+                place, tree, waiting = tuple(keys[:3, start]), None, []
+            vectors = part["vector"].flatten().to_numpy(zero_copy_only=False).reshape(end - start, -1)
+            if not keys[3, start]:
+                waiting.append((vectors, part["label"].to_pylist(), part["ids"].to_pylist()))
                 continue
-            for score in {p["score"] for p in row["known"]}:
-                least = -(-ratio[0] * score // ratio[1])  # the smallest whole number in the window
-                if least <= score:
-                    found = tree.best(anchor, bounds, negatives, row["label"], False, None, least, score)
-                    out += [(row["anchor"], score, i, s) for s, i in found]
+            if tree is None and waiting:
+                some, labels, ids = zip(*waiting)
+                tree, waiting = CoverTree(np.concatenate(some), sum(labels, []), sum(ids, [])), []
+            if tree is not None:
+                names = ("anchor", "label", "ids", "known")
+                for vector, *row in zip(vectors, *(part[n].to_pylist() for n in names)):
+                    out += _ask(tree, vector, *row, positives, negatives, ratio)
         types = [pa.int64(), pa.float64(), batch.schema.field("ids").type.value_type, pa.float64()]
         columns = [list(c) for c in zip(*out)] or [[]] * len(types)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "wanted", "id", "score"])
 
 
+def _ask(
+    tree: CoverTree, vector: np.ndarray, anchor: int, label, ids: list, known: list[dict] | None,
+    positives: int, negatives: int, ratio: tuple[int, int],
+) -> Iterator[tuple]:
+    """What one anchor finds in one tree, as (anchor, positive score or None, id, score)."""
+    bounds = tree.bounds(vector)
+    if known is None:
+        for score, found in tree.best(vector, bounds, positives, label, True, ids[0]):
+            yield anchor, None, found, score
+        return
+    scores: dict[int, np.ndarray] = {}
+    for wanted in {p["score"] for p in known}:
+        least = -(-ratio[0] * wanted // ratio[1])  # the smallest whole number in the window
+        if least <= wanted:
+            for score, found in tree.best(vector, bounds, negatives, label, False, None, least, wanted, scores):
+                yield anchor, wanted, found, score
+
+
 def hard_negatives(
     vectors: DataFrame, is_anchor: Column, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label",
     positives: int = 5, negatives: int = 5, ratio: tuple[int, int] = (80, 100), scale: int = 256,
-    block: int = 1 << 16, anchors_per_task: int = 1 << 16,
+    block: int = 1 << 17, anchors_per_task: int = 1 << 16,
 ) -> DataFrame:
     """For each anchor and each of its best positives, the best negatives that score close below it.
 

@@ -61,11 +61,12 @@ def test_radii_cover_and_bounds_hold_for_every_node():
 
     def members(node):
         below = tree.below[node]
-        return np.concatenate([members(n) for n in below]) if isinstance(below, list) else below
+        return np.concatenate([members(n) for n in below]) if isinstance(below, list) else np.arange(below.start, below.stop)
 
     assert sorted(np.concatenate([members(n) for n in tree.parts.values()]).tolist()) == list(range(2000))
+    assert len(tree.centres) > 50
     anchor = vectors[7]
     low, high = tree.bounds(anchor)
     for node in range(len(tree.centres)):
-        scores = vectors[members(node)] @ anchor
+        scores = tree.vectors[members(node)] @ anchor
         assert low[node] <= scores.min() and scores.max() <= high[node]
