@@ -56,12 +56,14 @@ def upsert_if_newer(
 ) -> DataFrame:
     """Merge where a stored row is replaced only by a row with an equal or later
     ``order_col``; replayed or late older rows change nothing.
+
+    A column that only one side has is kept, and NULL in the rows of the other.
     """
     keys = list(keys)
-    cols = target.columns
-    both = target.select(*cols, F.lit(0).alias("_from_source")).unionByName(
-        source.select(*cols, F.lit(1).alias("_from_source"))
+    both = target.withColumn("_from_source", F.lit(0)).unionByName(
+        source.withColumn("_from_source", F.lit(1)), allowMissingColumns=True
     )
+    cols = [c for c in both.columns if c != "_from_source"]
     rest = [c for c in cols if c not in keys and c != order_col]
     packed = F.struct(F.col(order_col), F.col("_from_source"), *[F.col(c) for c in rest])
     merged = both.groupBy(*keys).agg(F.max(packed).alias("_w"))

@@ -134,17 +134,19 @@ def fold_changes(
 
     Only the keys present in ``changes`` are recomputed: their stored versions and
     the new rows are deduplicated and re-linked; other keys pass through. Replaying
-    a batch gives the same history.
+    a batch gives the same history. A column that is new in ``changes`` becomes part of
+    the history, NULL in the versions stored before. ``extra_cols`` are columns that follow
+    from the key, such as its partition.
     """
     keys = list(keys)
-    base_cols = [c for c in history.columns if c not in (START, END, *extra_cols)]
-    extra = list(extra_cols)
-    changes = changes.select(*base_cols, *extra)
     touched = changes.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
     on = reduce(lambda a, b: a & b, [history[k].eqNullSafe(touched[f"_t_{k}"]) for k in keys])
     untouched = history.join(touched, on, "left_anti")
-    affected = history.join(touched, on, "left_semi").select(*base_cols, *extra)
+    affected = history.join(touched, on, "left_semi").drop(START, END)
+    versions = affected.unionByName(changes, allowMissingColumns=True)
+    # Among rows of one version the greatest wins, so what follows from the key comes last.
+    attributes = [c for c in versions.columns if c not in extra_cols]
     rebuilt = scd2_history(
-        affected.unionByName(changes), keys, sequence_col, arrival_col=arrival_col
+        versions.select(*attributes, *extra_cols), keys, sequence_col, arrival_col=arrival_col
     )
-    return untouched.unionByName(rebuilt.select(*history.columns))
+    return untouched.unionByName(rebuilt, allowMissingColumns=True)

@@ -1,56 +1,31 @@
 """Named Parquet tables in layers (raw, curated, star schema) under one root folder.
 
-Every write of a table goes to a new version folder ``<root>/<layer>/<table>/vNNNNNN``
-and the catalog name is then pointed at it. Nothing is ever overwritten in place,
-so a job may read a table and write its next state (an upsert) safely, and a failed
-write leaves the previous version in force. After the data is committed a small
-marker row is written under ``committed/``; a new session that finds no catalog
-entry re-registers the newest committed version, so a restart is not mistaken for
-a first load.
-
-An upsert writes only the partitions it changes, to a folder of their own. The marker of
-the new version lists where each such partition now lies; all others stay where they
-were. Until the marker is there, the version before it is whole and in force, so an
-upsert that is interrupted anywhere can simply be run again.
+A table that is written whole goes to a new folder ``<root>/<layer>/<table>/vNNNNNN``, and
+the catalog name is then pointed at it. So a job may read a table and write its next
+state, and a failed write leaves the one before in force. A session whose catalog is new
+finds the newest folder that Spark finished and registers it, so that a restart is not
+mistaken for a first load.
+
+An upsert rewrites only the partitions it changes, by Spark's dynamic partition overwrite.
+That replaces one partition after the other, so the merged rows are first stored beside
+the table. If the overwrite is interrupted, the next use of the table repeats it from there.
+
+One job at a time may write a table, and readers should not run while it is upserted.
 """
 
 from __future__ import annotations
 
-import json
-import datetime
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 LAYERS = ("bronze", "silver", "gold")
 
 
-# Characters Spark escapes as %XX in partition folder names.
-_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
-# Folder name of the NULL partition.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _partition_dir_value(value) -> str:
-    """A partition value as it appears in the partition's folder name."""
-    if value is None:
-        return NULL_PARTITION
-    text = value.isoformat(sep=" ") if isinstance(value, datetime.datetime) else str(value)
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in text)
-
-
-def _sql_literal(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 class Lakehouse:
     """Table store: one database per layer, ``<namespace>_<layer>``."""
 
@@ -58,7 +33,6 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        self._opened: dict[str, int] = {}  # the version each name was last pointed at
 
     # names and places -----------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -80,39 +54,16 @@ class Lakehouse:
             f"LOCATION '{self.root}/{layer}/_database'"
         )
 
-    # versions -------------------------------------------------------------------
-    def _committed_versions(self, layer: str, table: str) -> list[int]:
-        marker_glob = f"{self.base(layer, table)}/committed/*"
-        try:
-            rows = (
-                self.spark.read.format("binaryFile")
-                .load(marker_glob)
-                .select(F.regexp_extract("path", r"/committed/v(\d+)/", 1).alias("v"))
-                .distinct()
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return sorted(int(r.v) for r in rows if r.v)
-
-    def _marker(self, layer: str, table: str) -> dict | None:
-        """What was committed last: version, schema, location and partitions that lie elsewhere."""
-        versions = self._committed_versions(layer, table)
-        if not versions:
-            return None
-        row = self.spark.read.json(f"{self.base(layer, table)}/committed/v{versions[-1]:06d}").first().asDict()
-        return {
-            "version": versions[-1],
-            "schema": T.StructType.fromJson(json.loads(row["schema"])) if row.get("schema") else None,
-            "location": row.get("location") or f"{self.base(layer, table)}/v{versions[-1]:06d}",
-            "moved": json.loads(row.get("moved") or "[]"),
-        }
+    def _files(self, pattern: str) -> list[str]:
+        """Paths that match a pattern, on any file system that Spark can use."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(status.getPath().toString() for status in found or [])
 
     def current_location(self, layer: str, table: str) -> str | None:
-        """The folder of the newest version. Partitions that upserts changed lie elsewhere,
-        so read a table that has had upserts by its name."""
-        marker = self._marker(layer, table)
-        return marker["location"] if marker else None
+        """The folder of the table's newest complete version."""
+        done = self._files(f"{self.base(layer, table)}/v*/_SUCCESS")
+        return done[-1].rsplit("/", 1)[0] if done else None
 
     # catalog --------------------------------------------------------------------
     def register(
@@ -127,54 +78,32 @@ class Lakehouse:
         """
         self.ensure_database(layer)
         name = self.name(layer, table)
-        if schema is not None or partition_by:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if schema is not None:
-            self._create(name, schema, location, partition_by)
-        elif self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        else:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING PARQUET LOCATION '{location}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(name)
-
-    def _create(self, name: str, schema: T.StructType, location: str, partition_by: Sequence[str]) -> None:
+        if schema is None:
+            schema = self.spark.read.parquet(location).schema
         fields = [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({cols}) USING PARQUET{partitioned} LOCATION '{location}'")
-
-    def _commit(
-        self, layer: str, table: str, version: int, schema: T.StructType, location: str, moved: Sequence[Sequence] = ()
-    ) -> None:
-        """Mark a version as complete, with all that a later session needs to read it."""
-        marker = self.spark.range(1).select(
-            F.lit(version).alias("version"), F.lit(schema.json()).alias("schema"),
-            F.lit(location).alias("location"), F.lit(json.dumps(list(moved))).alias("moved"),
-        )
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.base(layer, table)}/committed/v{version:06d}")
-
-    def _open(self, layer: str, table: str, marker: dict, partition_by: Sequence[str]) -> None:
-        """Point the catalog name at a committed version."""
-        self.register(layer, table, marker["location"], partition_by, marker["schema"])
-        name = self.name(layer, table)
-        for value, folder in marker["moved"]:
-            partition = f"PARTITION (`{partition_by[0]}` = {_sql_literal(value)})"
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
-            if folder:
-                self.spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION '{folder}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(name)
-        self._opened[name] = marker["version"]
 
     def exists(self, layer: str, table: str, partition_by: Sequence[str] = ()) -> bool:
-        """Whether the table exists, re-registering it from storage after a restart."""
-        if self.spark.catalog.tableExists(self.name(layer, table)):
-            return True
-        marker = self._marker(layer, table)
-        if marker is None:
-            return False
-        self._open(layer, table, marker, partition_by)
+        """Whether the table exists, registering it from storage after a restart."""
+        location = self.current_location(layer, table)
+        if location is None:
+            return self.spark.catalog.tableExists(self.name(layer, table))
+        unfinished = self._unfinished(layer, table)
+        if unfinished:
+            self._publish(location, partition_by, unfinished)
+        if unfinished or not self.spark.catalog.tableExists(self.name(layer, table)):
+            # A partitioned table has empty files with all columns beside its partitions.
+            columns = f"{location}/*.parquet" if partition_by else location
+            schema = self.spark.read.option("mergeSchema", "true").parquet(columns).schema
+            self.register(layer, table, location, partition_by, schema)
+        if unfinished:
+            self._mark_published(unfinished)
         return True
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -189,16 +118,16 @@ class Lakehouse:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace the table's contents with ``df`` and return the table."""
-        versions = self._committed_versions(layer, table)
-        version = (versions[-1] + 1) if versions else 1
+        begun = self._files(f"{self.base(layer, table)}/v*")
+        version = int(begun[-1].rsplit("/v", 1)[1]) + 1 if begun else 1
         location = f"{self.base(layer, table)}/v{version:06d}"
-        writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(location)
-        self._commit(layer, table, version, df.schema, location)
+            # The columns first, so that the folder is complete only once the rows are there.
+            df.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(location)
+            df.write.mode("append").partitionBy(*partition_by).parquet(location)
+        else:
+            df.write.parquet(location)
         self.register(layer, table, location, partition_by, df.schema)
-        self._opened[self.name(layer, table)] = version
         return self.read(layer, table)
 
     def overwrite(self, df: DataFrame, layer: str, table: str, **kw) -> DataFrame:
@@ -209,13 +138,8 @@ class Lakehouse:
         self, schema: T.StructType, layer: str, table: str, partition_by: Sequence[str] = ()
     ) -> None:
         """Create an empty table with ``schema`` if it does not exist yet."""
-        if self.exists(layer, table, partition_by):
-            return
-        self.ensure_database(layer)
-        location = f"{self.base(layer, table)}/v{1:06d}"
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-        self._commit(layer, table, 1, schema, location)
-        self.register(layer, table, location, partition_by, schema)
+        if not self.exists(layer, table, partition_by):
+            self.write(self.spark.createDataFrame([], schema), layer, table, partition_by)
 
     def upsert(
         self,
@@ -232,23 +156,21 @@ class Lakehouse:
         only the partitions the merge touches.
 
         Touched partitions are those of the incoming rows and those where rows with
-        the incoming keys are stored now (a row may move to another partition). Their
-        merged rows are written to a new folder and published together (see the top of
-        this module); every other partition stays as it is. ``merge(current, source)``
-        computes the new contents of the touched partitions, and may add columns;
-        ``first(source)`` the first contents when the table does not exist yet (the
-        source as it is by default). With ``key_partitioned`` the partition is a
-        function of the key, rows never move, and the stored table is not searched for
-        the incoming keys. The values of ``partition_col`` pass through the driver, so
-        it must have few of them, such as years or hash buckets.
+        the incoming keys are stored now (a row may move to another partition); the
+        files of all others stay. ``merge(current, source)`` computes the new contents of
+        the touched partitions, and may add columns; ``first(source)`` the first contents
+        when the table does not exist yet (the source as it is by default). A merge that
+        changes a column's type, such as from int to double, rewrites the whole table once.
+
+        With ``key_partitioned`` the partition is a function of the key, rows never move,
+        and the stored table is not searched for the incoming keys. The values of
+        ``partition_col`` pass through the driver, so it must have few of them, such as
+        years or hash buckets.
         """
         keys = list(keys)
         if not self.exists(layer, table, [partition_col]):
             initial = first(source) if first else source
-            return self.write(initial, layer, table, partition_by=[partition_col]).select(*source.columns)
-        marker = self._marker(layer, table)
-        if self._opened.get(self.name(layer, table)) != marker["version"]:
-            self._open(layer, table, marker, [partition_col])  # a load may have ended just before this
+            return self.write(initial, layer, table, partition_by=[partition_col])
         target = self.read(layer, table)
         landing = source.select(partition_col)
         if not key_partitioned:
@@ -259,22 +181,50 @@ class Lakehouse:
             landing = landing.union(target.join(incoming, on, "left_semi").select(partition_col))
         touched = [r[0] for r in landing.distinct().collect()]
         if not touched:
-            return self.read(layer, table).select(*source.columns)
-        values = [v for v in touched if v is not None]
-        in_touched = F.col(partition_col).isin(values)
-        if len(values) < len(touched):
-            in_touched = in_touched | F.col(partition_col).isNull()
-        merged = merge(target.filter(in_touched), source)
-        folder = f"{self.base(layer, table)}/changed-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy(partition_col).parquet(folder)
-        written = self.spark.read.schema(merged.schema).parquet(folder)
-        present = {r[0] for r in written.select(partition_col).distinct().collect()}
-        moved = {value: place for value, place in marker["moved"]}
-        for value in touched:
-            text = None if value is None else str(value)
-            place = f"{folder}/{partition_col}={_partition_dir_value(value)}"
-            moved[text] = place if value in present else None
-        version = marker["version"] + 1
-        self._commit(layer, table, version, merged.schema, marker["location"], list(moved.items()))
-        self._open(layer, table, self._marker(layer, table), [partition_col])
-        return self.read(layer, table).select(*source.columns)
+            return target
+        inside = _among(partition_col, touched)
+        merged = merge(target.filter(inside), source)
+        before = {f.name: f.dataType for f in target.schema.fields}
+        if any(before.get(f.name, f.dataType) != f.dataType for f in merged.schema.fields):
+            whole = target.filter(~inside).unionByName(merged, allowMissingColumns=True)
+            return self.write(whole, layer, table, partition_by=[partition_col])
+
+        changes = f"{self.base(layer, table)}/changes-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(f"{changes}/rows")
+        left = {r[0] for r in self.spark.read.parquet(f"{changes}/rows").select(partition_col).distinct().collect()}
+        emptied = _among(partition_col, [v for v in touched if v not in left])
+        folder = F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/[^/]*$", "")
+        target.filter(emptied).select(folder.alias("folder")).distinct().write.parquet(f"{changes}/emptied")
+        location = self.current_location(layer, table)
+        columns = list(target.schema.fields) + [f for f in merged.schema.fields if f.name not in before]
+        self._publish(location, [partition_col], changes)
+        self.register(layer, table, location, [partition_col], T.StructType(columns))
+        self._mark_published(changes)
+        rows = self.spark._jvm.org.apache.hadoop.fs.Path(f"{changes}/rows")  # written above, and no longer needed
+        rows.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(rows, True)
+        return self.read(layer, table)
+
+    def _unfinished(self, layer: str, table: str) -> str | None:
+        """The stored changes of an upsert that was interrupted while it replaced partitions."""
+        folder = lambda path, parts: path.rsplit("/", parts)[0]
+        base = f"{self.base(layer, table)}/changes-*"
+        begun = {folder(p, 2) for p in self._files(f"{base}/emptied/_SUCCESS")}
+        begun -= {folder(p, 2) for p in self._files(f"{base}/published/_SUCCESS")}
+        return begun.pop() if begun else None
+
+    def _publish(self, location: str, partition_by: Sequence[str], changes: str) -> None:
+        """Replace the partitions that an upsert changed by its stored rows; may be repeated."""
+        rows = self.spark.read.parquet(f"{changes}/rows")
+        rows.limit(0).write.mode("append").parquet(location)  # tells of new columns
+        replace = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replace.partitionBy(*partition_by).parquet(location)
+        for emptied in self.spark.read.parquet(f"{changes}/emptied").collect():
+            rows.limit(0).drop(*partition_by).write.mode("overwrite").parquet(emptied.folder)
+
+    def _mark_published(self, changes: str) -> None:
+        self.spark.range(0).write.mode("overwrite").parquet(f"{changes}/published")
+
+
+def _among(column: str, values: Sequence) -> Column:
+    """Whether ``column`` holds one of ``values``, NULL included."""
+    return reduce(lambda a, b: a | b, [F.col(column).eqNullSafe(F.lit(v)) for v in values], F.lit(False))

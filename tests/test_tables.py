@@ -39,7 +39,7 @@ def test_an_empty_partitioned_table_keeps_its_schema_after_a_restart(spark):
     assert dict(lake.read("silver", "e").dtypes) == {"id": "int", "year": "int"}
 
 
-@pytest.mark.parametrize("step", ["_commit", "_open"])
+@pytest.mark.parametrize("step", ["_publish", "_mark_published", "register"])
 def test_an_interrupted_upsert_loses_nothing_and_can_run_again(spark, monkeypatch, step):
     """Rows move between years, one year empties, and one row has no year."""
     lake = new_lakehouse(spark, "test")
