@@ -47,7 +47,8 @@ def scd1_load(
     their surrogate key and create date; new ones get keys above
     ``max_existing_key`` in ascending natural-key order. ``update_col`` is the load
     time on every row, or, with ``compare_cols``, only on rows whose compared
-    attributes changed (NULL equal to NULL).
+    attributes changed (NULL equal to NULL). A compared attribute that the dimension does
+    not have yet counts as NULL there.
     """
     ts = _ts(load_time)
     attrs = incoming.columns
@@ -65,9 +66,11 @@ def scd1_load(
         fresh = joined.filter(is_new).select(*attrs)
         matched_rows = joined.filter(~is_new)
         if compare_cols:
+            before = {c: F.col(f"_old_{c}") if c in existing.columns else F.lit(None) for c in compare_cols}
             changed = reduce(
                 lambda a, b: a | b,
-                [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in compare_cols],
+                [~F.col(c).eqNullSafe(before[c]) for c in compare_cols if c in attrs],
+                F.lit(False),
             )
             upd = F.when(changed, ts).otherwise(F.col(f"_old_{update_col}"))
         else:

@@ -110,6 +110,11 @@ def product_history(validated: DataFrame) -> DataFrame:
 
 
 # fact ---------------------------------------------------------------------------------
+def latest_orders(cleaned: DataFrame) -> DataFrame:
+    """One curated row per order: the one delivered last; of several, the greatest."""
+    return latest_per_key(cleaned, ["order_id"], "_file_time")
+
+
 def fact_rows(orders: DataFrame, dim_customers: DataFrame, current_products: DataFrame) -> DataFrame:
     """Curated orders with natural keys replaced by dimension keys.
 
@@ -132,19 +137,22 @@ def fact_rows(orders: DataFrame, dim_customers: DataFrame, current_products: Dat
     return joined.select(*keep, CUSTOMER_KEY, PRODUCT_KEY)
 
 
-def load_fact(lake: Lakehouse, rows: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+def load_fact(
+    lake: Lakehouse, rows: DataFrame, keys: Sequence[str] = FACT_KEYS, unique: bool = False
+) -> DataFrame:
     """Create the fact on the first load, upsert (null-safe keys) afterwards.
 
     Within one load, the latest delivered row per key wins, as if the rows had been
-    upserted in arrival order. The fact is partitioned by order year and a load
-    rewrites only the years it touches.
+    upserted in arrival order; ``unique`` says that there is only one. The fact is
+    partitioned by order year and a load rewrites only the years it touches.
     """
     keys = list(keys)
-    latest = latest_per_key(rows, keys, "_file_time")
-    return lake.upsert(
+    latest = rows if unique else latest_per_key(rows, keys, "_file_time")
+    fact = lake.upsert(
         latest, "gold", FACT_ORDERS, keys, FACT_PARTITION,
         lambda current, src: upsert(current, src, keys, check_unique=False),
     )
+    return fact.select(*latest.columns, *[c for c in fact.columns if c not in latest.columns])
 
 
 # frames of the whole star, computed without storing -----------------------------------

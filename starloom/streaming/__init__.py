@@ -101,6 +101,8 @@ def stage_validated(
 ) -> dict[str, int]:
     """Append the rows passing every rule to a stage table (a Parquet file sink).
 
+    Columns that ``rows`` has gained since the last run become part of the table, NULL in
+    the rows stored before, and a column that became wider is read as the wider type.
     Returns the failures per rule (and ``_dropped``, ``_rows``) counted while
     streaming, summed over this run's micro-batches.
     """
@@ -118,22 +120,29 @@ def stage_validated(
     )
     totals = counts.totals(query)
     rows.sparkSession.streams.removeListener(counts)
-    lake.register("gold", table, path)
+    now = rows.schema
+    before = lake.read("gold", table).schema.fields if lake.exists("gold", table) else []
+    lake.register("gold", table, path, schema=T.StructType(now.fields + [f for f in before if f.name not in now.names]))
     return totals
 
 
 def stage_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_batch: int) -> DataFrame:
-    """Appended rows of a stage table (the file sink's log lists only committed
-    files, and nothing is ever rewritten there)."""
+    """Appended rows of a stage table, with all columns that it has by now (the file sink's
+    log lists only committed files, and nothing is ever rewritten there)."""
     path = lake.base("gold", table)
-    schema = spark.read.parquet(path).schema
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(lake.read("gold", table).schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(path)
     )
 
 
+def stream_view(rows: DataFrame, name: str) -> DataFrame:
+    """Name a stream for SQL without storing it; returns the stream read by that name."""
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
 # type-2 fold ---------------------------------------------------------------------------
 def declare_history(
     lake: Lakehouse,
