@@ -19,15 +19,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 
     Ties on ``order_col`` are broken by the remaining columns in table order, so
     the choice is deterministic; exact copies collapse to one row. NULL keys form a
-    group of their own. Columns keep their order and types.
+    group of their own. Columns keep their order and types. ``order_col`` may be one of
+    the keys, and then only the remaining columns decide.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col), *[F.col(c) for c in rest])
+    rest = [*([] if order_col in keys else [order_col]), *rest]
+    if not rest:
+        return df.distinct()
+    packed = F.struct(*[F.col(c) for c in rest])
     agg = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
     return agg.select(
         *[F.col(k) for k in keys],
-        *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *rest]],
+        *[F.col(f"_latest.{c}").alias(c) for c in rest],
     ).select(*df.columns)
 
 

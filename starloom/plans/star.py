@@ -174,7 +174,10 @@ def star_frames(
     customers = customer_dimension_rows(clean_customers(feeds.customers(spark, folder)), None, load_time)
     history = product_history(validated_products(clean_products(feeds.products(spark, folder))))
     current = current_versions(history)
-    fact = latest_per_key(fact_rows(orders, customers, current), list(fact_keys), "_file_time")
+    if tuple(fact_keys) == FACT_KEYS_LATEST:
+        fact = fact_rows(latest_orders(orders), customers, current)
+    else:
+        fact = latest_per_key(fact_rows(orders, customers, current), list(fact_keys), "_file_time")
     return Star(orders, customers, history, current, fact)
 
 
@@ -216,7 +219,8 @@ def dim_customers_max_key(spark: SparkSession, folder: str) -> DataFrame:
     return dim.agg(max_key(dim, CUSTOMER_KEY).alias("max_surrogate_key"))
 
 
-def _stage_and_history(lake: Lakehouse, spark: SparkSession, folder: str) -> DataFrame:
+def load_product_history(lake: Lakehouse, spark: SparkSession, folder: str) -> DataFrame:
+    """Write the validated products of a feed folder to the stage table, then their history."""
     cleaned = clean_products(feeds.products(spark, folder))
     stage = lake.write(validated_products(cleaned), "gold", PRODUCT_STAGE)
     return lake.write(product_history(stage), "gold", DIM_PRODUCTS)
@@ -225,7 +229,7 @@ def _stage_and_history(lake: Lakehouse, spark: SparkSession, folder: str) -> Dat
 def dim_products_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Validate products through the stage table, then write the type-2 history."""
     lake = new_lakehouse(spark, "star")
-    return _stage_and_history(lake, spark, folder)
+    return load_product_history(lake, spark, folder)
 
 
 def product_rule_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,30 +252,32 @@ def dim_products_as_of_time(spark: SparkSession, folder: str, instant=DEFAULT_CU
     return versions_as_of(product_history(validated_products(cleaned)), instant)
 
 
-def _fact_job(spark: SparkSession, folder: str, keys) -> tuple[Lakehouse, DataFrame]:
+def fact_job(spark: SparkSession, folder: str, keys) -> tuple[Lakehouse, DataFrame]:
+    """Load both dimensions and the fact of a feed folder; returns their store and the fact."""
     lake = new_lakehouse(spark, "star")
     configure(spark)
     customers = load_customer_dimension(
         lake, clean_customers(feeds.customers(spark, folder)), FULL_LOAD_TIME
     )
-    history = _stage_and_history(lake, spark, folder)
-    rows = fact_rows(clean_orders(feeds.orders(spark, folder)), customers, current_versions(history))
-    return lake, load_fact(lake, rows, keys)
+    history = load_product_history(lake, spark, folder)
+    orders, unique = clean_orders(feeds.orders(spark, folder)), tuple(keys) == FACT_KEYS_LATEST
+    rows = fact_rows(latest_orders(orders) if unique else orders, customers, current_versions(history))
+    return lake, load_fact(lake, rows, keys, unique)
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact, upserted on (order_id, DimCustomerKey, DimProductKey)."""
-    return _fact_job(spark, folder, FACT_KEYS)[1]
+    return fact_job(spark, folder, FACT_KEYS)[1]
 
 
 def fact_orders_latest_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact with exactly one row, the latest version, per order."""
-    return _fact_job(spark, folder, FACT_KEYS_LATEST)[1]
+    return fact_job(spark, folder, FACT_KEYS_LATEST)[1]
 
 
 def orders_for_year_function(spark: SparkSession, folder: str, year: float = 2024.0) -> DataFrame:
     """One year's fact orders through the SQL table function ``tablefunc``."""
-    lake, _ = _fact_job(spark, folder, FACT_KEYS)
+    lake, _ = fact_job(spark, folder, FACT_KEYS)
     register_orders_for_year(spark, lake.name("gold", FACT_ORDERS))
     return spark.sql(f"SELECT order_id, year FROM tablefunc({float(year)!r})")
 
@@ -363,14 +369,21 @@ LEFT JOIN l1 ON l2.customer_id = l1.customer_id"""
         f"AND (__END_AT IS NULL OR __END_AT > TIMESTAMPTZ '{DEFAULT_CUTOFF}+00')"
     )
 
-    def fact(dim_sql: str, keys: str) -> str:
-        rows = f"""
+    silver_rest = ["_file_time", "customer_id", "product_id", "order_date", "total_amount", "quantity",
+                   "status", "channel", "ship_postcode", "payment_ref", "_source_file", "year"]
+    latest_orders_sql = latest_sql(CURATED_ORDERS_SQL, "order_id", silver_rest)
+
+    def fact_rows_sql(dim_sql: str, orders_sql: str) -> str:
+        return f"""
 SELECT o.order_id, o.order_date, o.total_amount, o.quantity, o.status, o.channel, o.ship_postcode,
        o.payment_ref, o._source_file, o._file_time, o.year, d.DimCustomerKey,
        c.product_id AS DimProductKey
-FROM ({CURATED_ORDERS_SQL}) o
+FROM ({orders_sql}) o
 LEFT JOIN ({dim_sql}) d ON o.customer_id = d.customer_id AND o.customer_id <> '{UNKNOWN_CUSTOMER}'
 LEFT JOIN ({current}) c ON o.product_id = c.product_id"""
+
+    def fact(dim_sql: str, keys: str) -> str:
+        rows = fact_rows_sql(dim_sql, CURATED_ORDERS_SQL)
         order = ["_file_time", "order_date", "total_amount", "quantity", "status", "channel",
                  "ship_postcode", "payment_ref", "_source_file", "year"]
         order += [k for k in ("DimCustomerKey", "DimProductKey") if k not in keys]
@@ -386,8 +399,9 @@ LEFT JOIN ({current}) c ON o.product_id = c.product_id"""
         "current": current,
         "as_of": as_of,
         "fact": fact(dim, "order_id, DimCustomerKey, DimProductKey"),
-        "fact_latest": fact(dim, "order_id"),
-        "fact_latest_incremental": fact(incremental(False), "order_id"),
+        "latest_orders": latest_orders_sql,
+        "fact_latest": fact_rows_sql(dim, latest_orders_sql),
+        "fact_latest_incremental": fact_rows_sql(incremental(False), latest_orders_sql),
     }
 
 
@@ -429,9 +443,4 @@ FROM (SELECT 'rule1' AS rule, 'product_id IS NOT NULL' AS predicate,
              count(*) FILTER (WHERE product_name IS NULL),
              count(*) FILTER (WHERE product_id IS NULL OR product_name IS NULL)
       FROM ({_PRODUCTS_SQL}))"""
-CURRENT_ORDERS_SQL = latest_sql(
-    _ORDERS_SQL,
-    "order_id",
-    ["_file_time", "customer_id", "product_id", "order_date", "total_amount", "quantity",
-     "status", "channel", "ship_postcode", "payment_ref", "_source_file", "year"],
-)
+CURRENT_ORDERS_SQL = _STAR_SQL["latest_orders"]

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
+# Spark marks a folder as complete after a write; with this option it does not.
+_UNMARKED = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 class Lakehouse:
@@ -123,13 +125,20 @@ class Lakehouse:
         location = f"{self.base(layer, table)}/v{version:06d}"
         if partition_by:
             # The columns first, so that the folder is complete only once the rows are there.
-            df.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(location)
+            df.limit(0).write.option(*_UNMARKED).parquet(location)
             df.write.mode("append").partitionBy(*partition_by).parquet(location)
         else:
             df.write.parquet(location)
         self.register(layer, table, location, partition_by, df.schema)
         return self.read(layer, table)
 
+    def clear_old_versions(self, layer: str, table: str) -> None:
+        """Leave rows only in the newest version of a table, so that no older copy keeps them."""
+        current = self.current_location(layer, table)
+        for folder in self._files(f"{self.base(layer, table)}/v*"):
+            if folder != current:
+                self.spark.range(0).write.mode("overwrite").option(*_UNMARKED).parquet(folder)
+
     def overwrite(self, df: DataFrame, layer: str, table: str, **kw) -> DataFrame:
         """Overwrite, as the curated jobs do each run."""
         return self.write(df, layer, table, **kw)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.merge import upsert_if_newer
-from starloom.operators.quality import expect_all_or_drop, observe_failures
+from starloom.operators.quality import expect_all_or_drop, observe_failures, passes
 from starloom.operators.scd import END, START, fold_changes, scd2_history
 from starloom.sources.tables import Lakehouse
 
@@ -126,6 +126,42 @@ def stage_validated(
     return totals
 
 
+def log_rule_failures(
+    lake: Lakehouse, rows: DataFrame, rules: dict[str, str], table: str,
+    delivery: tuple[str, str] = ("_source_file", "_file_time"),
+) -> StreamingQuery:
+    """Keep a lasting log of how many rows of each delivery each rule checked and failed.
+
+    Each micro-batch writes its counts to a partition of its own, which a batch that is
+    repeated after a failure replaces. :func:`rule_failure_log` reads the log.
+    """
+    path = lake.base("gold", table)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        named = {f"_failed{i}": F.count_if(~passes(rule)) for i, rule in enumerate(rules.values())}
+        counts = batch.groupBy(F.col(delivery[0]).alias("source_file"), F.col(delivery[1]).alias("file_time")).agg(
+            F.count(F.lit(1)).alias("checked_rows"), *[failed.alias(name) for name, failed in named.items()]
+        )
+        per_rule = [F.struct(F.lit(rule).alias("rule"), F.col(name).alias("failed_rows")) for rule, name in zip(rules, named)]
+        log = counts.select(F.lit(batch_id).alias("batch"), "source_file", "file_time", "checked_rows", F.inline(F.array(*per_rule)))
+        log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+    return _run(
+        rows.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", lake.path("gold", table, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def rule_failure_log(lake: Lakehouse, table: str) -> DataFrame:
+    """One row per delivery and rule; a delivery that came in several batches is added up."""
+    log = lake.spark.read.parquet(lake.base("gold", table))
+    return log.groupBy("source_file", "file_time", "rule").agg(
+        F.sum("checked_rows").alias("checked_rows"), F.sum("failed_rows").alias("failed_rows")
+    )
+
+
 def stage_stream(spark: SparkSession, lake: Lakehouse, table: str, files_per_batch: int) -> DataFrame:
     """Appended rows of a stage table, with all columns that it has by now (the file sink's
     log lists only committed files, and nothing is ever rewritten there)."""
