@@ -7,9 +7,9 @@ work is never gathered per group:
 * ranks depend only on the distinct (group, value) pairs and their row counts, so
   they are computed on that much smaller "ties" table with a range-partitioned
   prefix scan and joined back;
-* row numbers collapse exact copies first (a group of copies may be huge), number
-  the distinct rows with the same scan, then expand each copy group, spreading very
-  large ones over many tasks;
+* row numbers collapse exact copies first (a group of copies may be huge) into chunks,
+  deal these by ranges, and number them within their partition, with ranks if wanted;
+  a few totals carry the counts on to the next partition;
 * top-k keeps per hashed bucket only the values that can still be in the top k,
   then ranks those few candidates per group.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import collapse_copies
-from starloom.operators.scan import PID, pin_range_partitions, prefix_before, range_sort
+from starloom.operators.scan import PID, border_groups, pin_range_partitions, prefix_before, range_sort
 from starloom.session import default_partitions
 
 # Copies of one row are expanded in chunks of this many rows per task.
@@ -50,19 +50,16 @@ def tie_ranks(
     value_col: str,
     *,
     descending: bool = True,
-    weight_col: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Distinct (group, value) pairs with ``_rows``, ``_rank`` and ``_dense``.
 
     ``_rank`` is 1 plus the number of rows of the group ordered before the value,
     ``_dense`` is 1 plus the number of distinct values before it. NULL values
-    come last and tie with each other. With ``weight_col`` each input row stands
-    for that many rows (used after collapsing copies).
+    come last and tie with each other.
     """
     group_cols = list(group_cols)
-    rows = F.sum(weight_col) if weight_col else F.count(F.lit(1))
-    ties = df.groupBy(*group_cols, value_col).agg(rows.alias("_rows"))
+    ties = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_rows"))
     scanned = prefix_before(
         ties,
         group_cols,
@@ -119,57 +116,67 @@ def add_row_numbers(
     group_cols = list(group_cols)
     cols = df.columns
     others = [c for c in cols if c not in group_cols and c != value_col]
-    order = [_value_order(value_col, descending)] + [F.col(c).asc_nulls_first() for c in others]
-    # Collapsed rows are pinned once; the numbering and the ties table both read them.
-    distinct = pin_range_partitions(
-        collapse_copies(df, "_copies"), range_sort(group_cols, order), partitions
+    by_value = _value_order(value_col, descending)
+    order = [by_value, *[F.col(c).asc_nulls_first() for c in others], F.col("_chunk").asc()]
+    # Copies of one row are counted, in chunks that no task minds turning into rows again.
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / EXPANSION_CHUNK))
+    counted = collapse_copies(df, "_copies").withColumn("_chunk", F.explode(chunks)).withColumn(
+        "_copies", F.least(F.lit(EXPANSION_CHUNK), F.col("_copies") - F.col("_chunk") * EXPANSION_CHUNK)
     )
-    numbered = prefix_before(
-        distinct, group_cols, order, {"_before": ("sum", "_copies")}, already_pinned=True
-    ).withColumn("_start", F.coalesce(F.col("_before"), F.lit(0)) + 1)
-
-    if dense_col or rank_col:
-        ranks = tie_ranks(distinct.drop(PID), group_cols, value_col, descending=descending,
-                          weight_col="_copies", partitions=partitions)
-        keep = [*group_cols, value_col]
-        if dense_col:
-            keep.append(F.col("_dense").alias(dense_col))
-        if rank_col:
-            keep.append(F.col("_rank").alias(rank_col))
-        numbered = _null_safe_join(numbered, ranks.select(*keep), [*group_cols, value_col], "left")
-
-    expanded = expand_copies(numbered, "_copies", "_i")
-    extra = [c for c in (dense_col, rank_col) if c]
-    return expanded.select(
-        *cols, *extra, (F.col("_start") + F.col("_i")).cast("int").alias(row_col)
+    pinned = pin_range_partitions(counted, range_sort(group_cols, order), partitions)
+
+    # Within a partition: rows before each row, rows before its value, and values up to its own.
+    part = Window.partitionBy(PID, *group_cols)
+    before = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    same_value = part.orderBy(by_value).rangeBetween(Window.currentRow, Window.currentRow)
+    local = pinned.withColumn("_row", F.coalesce(F.sum("_copies").over(before), F.lit(0))).withColumns(
+        {"_tie": F.min("_row").over(same_value), "_value": F.dense_rank().over(part.orderBy(by_value))}
+    )
+    joined = _join_on_segments(local, _earlier_partitions(local, group_cols, value_col), group_cols)
+
+    rows_before = F.coalesce("_rows_before", F.lit(0))
+    rank = F.when(F.col("_continued") & (F.col("_value") == 1), F.col("_tie_start")).otherwise(rows_before + F.col("_tie"))
+    ranks = {dense_col: F.col("_value") + F.coalesce("_values_before", F.lit(0)), rank_col: rank + 1}
+    extra = [column.cast("int").alias(name) for name, column in ranks.items() if name]
+    copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
+    numbered = joined.select(*cols, *extra, (rows_before + F.col("_row")).alias("_start"), copy.alias("_copy"))
+    return numbered.select(
+        *cols, *[c for c in (dense_col, rank_col) if c], (F.col("_start") + F.col("_copy")).cast("int").alias(row_col)
     )
 
 
-def expand_copies(df: DataFrame, count_col: str, index_col: str) -> DataFrame:
-    """Turn each row with ``count_col = n`` into n rows with ``index_col`` 0..n-1.
+def _earlier_partitions(local: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """What the groups at the ends of each partition need to know of the partitions before.
 
-    Rows with few copies expand in place. A row with very many copies is first cut
-    into chunks, which are redistributed before expanding, so no task emits a whole
-    hot copy group.
+    ``_rows_before`` and ``_values_before`` count rows and distinct values there. A value may go
+    on from the partition before (``_continued``); its first row then comes after ``_tie_start``
+    others.
     """
-    m = EXPANSION_CHUNK
-    small = df.filter(F.col(count_col) <= m).withColumn(
-        index_col, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count_col) - 1))
+    segments = border_groups(local, group_cols).groupBy(PID, *group_cols).agg(
+        F.sum("_copies").alias("_rows"), F.max("_value").alias("_values"), F.max("_tie").alias("_last_tie"),
+        F.min_by(value_col, "_value").alias("_first_value"), F.max_by(value_col, "_value").alias("_last_value"),
+    )
+    here = Window.partitionBy(*group_cols).orderBy(PID)
+    earlier, so_far = (here.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    goes_on = F.lag(F.lit(True), 1, False).over(here) & F.col("_first_value").eqNullSafe(F.lag("_last_value").over(here))
+    placed = segments.withColumns(
+        {"_continued": goes_on, "_rows_before": F.coalesce(F.sum("_rows").over(earlier), F.lit(0))}
+    )
+    starts_here = ~F.col("_continued") | (F.col("_values") > 1)  # the last value, that is
+    last_start = F.when(starts_here, F.col("_rows_before") + F.col("_last_tie"))
+    return placed.withColumn("_last_start", last_start).select(
+        PID, *group_cols, "_continued", "_rows_before",
+        (F.coalesce(F.sum("_values").over(earlier), F.lit(0)) - F.sum(F.col("_continued").cast("int")).over(so_far)).alias("_values_before"),
+        F.last("_last_start", ignorenulls=True).over(earlier).alias("_tie_start"),
     )
-    big = df.filter(F.col(count_col) > m)
-    chunks = big.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(count_col) - 1) / m)))
-    ).repartition(default_partitions(df.sparkSession))
-    big_rows = chunks.withColumn(
-        index_col,
-        F.explode(
-            F.sequence(
-                F.col("_chunk") * m,
-                F.least(F.col(count_col), (F.col("_chunk") + 1) * m) - 1,
-            )
-        ),
-    ).drop("_chunk")
-    return small.unionByName(big_rows).drop(count_col)
+
+
+def _join_on_segments(local: DataFrame, carried: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Join what ``carried`` knows of a partition's first and last group; it has two rows per partition at most."""
+    keys = [PID, *group_cols]
+    other = carried.withColumnsRenamed({c: f"_c_{c}" for c in keys})
+    on = reduce(lambda a, b: a & b, [local[c].eqNullSafe(other[f"_c_{c}"]) for c in keys])
+    return local.join(F.broadcast(other), on, "left")
 
 
 def keep_top_k(

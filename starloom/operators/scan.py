@@ -10,9 +10,9 @@ functions here compute the same ordered quantities without such a task:
    checkpoint (range bounds are sampled and may differ between evaluations);
 2. each partition computes its local answer with a window over (partition, group),
    which is bounded by the partition size;
-3. a small table with one row per (partition, group) segment carries totals or
-   boundary rows from earlier partitions to later ones. It has at most
-   ``partitions + groups`` rows and is joined back on (partition, group).
+3. only the first and the last group of a partition can go on in another one. A table
+   with at most two rows per partition carries their totals or boundary rows across, and
+   is broadcast: its size does not depend on the number of groups or rows.
 
 The sort key must order the rows of a group totally (make it unique per group, for
 example by collapsing exact copies first); ties are then broken by position only,
@@ -56,6 +56,16 @@ def pin_range_partitions(
     return ranged.checkpoint(eager=True)
 
 
+def border_groups(pinned: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """The rows of each partition's first and last group."""
+    if not group_cols:
+        return pinned
+    group = F.struct(*group_cols)
+    ends = pinned.groupBy(F.col(PID).alias("_end_pid")).agg(F.min(group).alias("_end_low"), F.max(group).alias("_end_high"))
+    at_end = group.eqNullSafe(F.col("_end_low")) | group.eqNullSafe(F.col("_end_high"))
+    return pinned.join(F.broadcast(ends), (pinned[PID] == ends["_end_pid"]) & at_end, "left_semi")
+
+
 def prefix_before(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -88,7 +98,7 @@ def prefix_before(
         seg_aggs.append(fn(v).alias(f"_seg_{name}"))
     local = pinned.withColumns(local_cols)
 
-    segments = pinned.groupBy(PID, *group_cols).agg(*seg_aggs)
+    segments = border_groups(pinned, group_cols).groupBy(PID, *group_cols).agg(*seg_aggs)
     carry_win = (
         Window.partitionBy(*group_cols).orderBy(PID)
         if group_cols
@@ -107,7 +117,7 @@ def prefix_before(
     on = local[PID] == carry[f"_c_{PID}"]
     if group_cols:
         on = on & _null_safe_on(local, carry, group_cols, "_c_")
-    joined = local.join(carry, on, "left")
+    joined = local.join(F.broadcast(carry), on, "left")
 
     out = {}
     for name, (kind, _) in aggregates.items():
@@ -156,15 +166,17 @@ def neighbours(
         {
             **{f"_lp_{c}": F.lag(c).over(seg_win) for c in value_cols},
             **{f"_ln_{c}": F.lead(c).over(seg_win) for c in value_cols},
+            "_lp": F.lag(F.lit(True), 1, False).over(seg_win),
+            "_ln": F.lead(F.lit(True), 1, False).over(seg_win),
         }
     )
 
-    # Per segment: first and last row (structs order by the order columns first).
+    # Per segment at a border: first and last row (structs order by the order columns first).
     packed = F.struct(
         *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
         *[F.col(c).alias(f"v_{c}") for c in value_cols],
     )
-    ends = pinned.groupBy(PID, *group_cols).agg(
+    ends = border_groups(pinned, group_cols).groupBy(PID, *group_cols).agg(
         F.min(packed).alias("_first"), F.max(packed).alias("_last")
     )
     order_seg = (
@@ -173,8 +185,6 @@ def neighbours(
     carry = ends.select(
         F.col(PID).alias(f"_c_{PID}"),
         *[F.col(g).alias(f"_c_{g}") for g in group_cols],
-        F.col("_first").alias("_c_first"),
-        F.col("_last").alias("_c_last"),
         F.lag("_last").over(order_seg).alias("_c_prev"),
         F.lead("_first").over(order_seg).alias("_c_next"),
     )
@@ -182,20 +192,16 @@ def neighbours(
     on = local[PID] == carry[f"_c_{PID}"]
     if group_cols:
         on = on & _null_safe_on(local, carry, group_cols, "_c_")
-    joined = local.join(carry, on, "left")
-    key = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)])
-    first_key = F.struct(*[F.col(f"_c_first.o{i}").alias(f"o{i}") for i in range(len(order_cols))])
-    last_key = F.struct(*[F.col(f"_c_last.o{i}").alias(f"o{i}") for i in range(len(order_cols))])
-    first, last = key.eqNullSafe(first_key), key.eqNullSafe(last_key)
+    joined = local.join(F.broadcast(carry), on, "left")
     out = {
-        "has_prev": F.when(first, F.col("_c_prev").isNotNull()).otherwise(True),
-        "has_next": F.when(last, F.col("_c_next").isNotNull()).otherwise(True),
+        "has_prev": F.col("_lp") | F.col("_c_prev").isNotNull(),
+        "has_next": F.col("_ln") | F.col("_c_next").isNotNull(),
     }
     for c in value_cols:
-        out[f"prev_{c}"] = F.when(first, F.col(f"_c_prev.v_{c}")).otherwise(F.col(f"_lp_{c}"))
-        out[f"next_{c}"] = F.when(last, F.col(f"_c_next.v_{c}")).otherwise(F.col(f"_ln_{c}"))
+        out[f"prev_{c}"] = F.when(F.col("_lp"), F.col(f"_lp_{c}")).otherwise(F.col(f"_c_prev.v_{c}"))
+        out[f"next_{c}"] = F.when(F.col("_ln"), F.col(f"_ln_{c}")).otherwise(F.col(f"_c_next.v_{c}"))
     result = joined.withColumns(out)
-    drop = [PID, f"_c_{PID}", "_c_first", "_c_last", "_c_prev", "_c_next"]
+    drop = [PID, f"_c_{PID}", "_c_prev", "_c_next", "_lp", "_ln"]
     drop += [f"_c_{g}" for g in group_cols]
     for c in value_cols:
         drop += [f"_lp_{c}", f"_ln_{c}"]
