@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import by_size, in_fold, read_table
 
 UNDETERMINED = "und"
 _BITS = 17  # feature weights are found by hash in a table of 2^17 rows
-_STRETCH = 256  # words that are labelled together; longer texts are labelled stretch by stretch
+_STRETCH = 256  # words that are worked through in step; longer texts are cut into such stretches
 
 
 @functools.cache
@@ -99,8 +99,8 @@ class Model:
         return np.where(known, at, len(self.lexicon))
 
 
-def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and number of words of each stretch, longest first."""
+def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and number within its text of each stretch, longest first."""
     new = np.flatnonzero(np.diff(text, prepend=-1))
     lengths = np.diff(np.append(new, len(text)))
     parts = -(-lengths // _STRETCH)
@@ -108,31 +108,71 @@ def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.repeat(new, parts) + number * _STRETCH
     sizes = np.minimum(_STRETCH, np.repeat(lengths, parts) - number * _STRETCH)
     order = np.argsort(-sizes, kind="stable")
-    return starts[order], sizes[order]
+    return starts[order], sizes[order], number[order]
+
+
+def messages(
+    heat: np.ndarray, moves: np.ndarray, starts: np.ndarray, sizes: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each stretch learns from the words before it in its text, and from those after.
+
+    A stretch acts on what comes in like one matrix, the product of its steps. With these
+    products the messages go from stretch to stretch, and are the same as word by word.
+    """
+    before = np.ones((len(starts), heat.shape[1]), heat.dtype)
+    after = before.copy()
+    place = np.argsort(starts)  # in the order of the text
+    previous = place[np.maximum(np.arange(len(place)) - 1, 0)][np.argsort(place)]
+    later = np.flatnonzero(numbers)  # stretches with another before them
+    chosen = np.union1d(later, previous[later])  # still longest first
+    if not len(chosen):
+        return before, after
+    product = np.where(numbers[chosen, None, None] == 0, np.eye(heat.shape[1], dtype=heat.dtype), moves)
+    product = product * heat[starts[chosen]][:, None, :]
+    for t in range(1, int(sizes[chosen[0]])):
+        n = int(np.searchsorted(-sizes[chosen], -t, "left"))
+        step = (product[:n] @ moves) * heat[starts[chosen[:n]] + t][:, None, :]
+        product[:n] = step / step.max(axis=(1, 2), keepdims=True)
+    row = np.zeros(len(starts), np.int64)
+    row[chosen] = np.arange(len(chosen))
+    rounds = [later[numbers[later] == k] for k in range(1, int(numbers.max()) + 1)]
+    for here in rounds:
+        come = np.einsum("si,sij->sj", before[previous[here]], product[row[previous[here]]])
+        before[here] = come / come.sum(axis=1, keepdims=True)
+    for here in reversed(rounds):
+        come = np.einsum("sij,sj->si", product[row[here]], after[here])
+        after[previous[here]] = come / come.sum(axis=1, keepdims=True)
+    return before, after
 
 
 def forward_backward(
-    scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray, sizes: np.ndarray, numbers: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each label for each word, and the expected number of each transition.
 
-    All stretches go forward and back together; ``sizes`` must descend.
+    All stretches go forward and back together; ``sizes`` must descend. With their ``numbers``
+    within their texts, the chain of a text runs through all of its stretches; without, each
+    is a chain of its own. The transitions counted are those within stretches.
     """
     heat = np.exp(scores - scores.max(axis=1, keepdims=True))
     moves = np.exp(transitions)
+    entry = after = np.ones((len(starts), heat.shape[1]), heat.dtype)
+    if numbers is not None:
+        before, after = messages(heat, moves, starts, sizes, numbers)
+        entry = np.where(numbers[:, None] == 0, entry, before @ moves)
     active = [int(np.searchsorted(-sizes, -t, "left")) for t in range(int(sizes[0]) if len(sizes) else 0)]
     ahead = np.empty_like(heat)
     state = None
     for t, n in enumerate(active):
         at = starts[:n] + t
-        state = heat[at] if state is None else (state[:n] @ moves) * heat[at]
+        state = (entry if state is None else state[:n] @ moves) * heat[at]
         state /= state.sum(axis=1, keepdims=True)
         ahead[at] = state
     chances, expected = np.empty_like(heat), np.zeros_like(moves)
     back = np.empty((0, heat.shape[1]), heat.dtype)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
-        back = np.concatenate((back, np.ones((n - len(back), heat.shape[1]), heat.dtype)))
+        back = np.concatenate((back, after[len(back) : n]))
         at = starts[:n] + t
         both = ahead[at] * back
         chances[at] = both / both.sum(axis=1, keepdims=True)
@@ -161,7 +201,7 @@ def fit(texts: list[str], languages: list[str], steps: int = 40, passage: int =
     order = np.random.default_rng(5).permutation(len(cuts))
     lengths = np.diff(np.append(cuts, count))[order]
     chain = np.repeat(cuts[order] - (np.cumsum(lengths) - lengths), lengths) + np.arange(count)
-    starts, sizes = stretches(np.zeros(count, np.int64))
+    starts, sizes, _ = stretches(np.zeros(count, np.int64))
     names, counts = np.unique(words.name, return_counts=True)
     lexicon = names[counts >= min_count]
     model = Model(
@@ -198,26 +238,32 @@ def fit(texts: list[str], languages: list[str], steps: int = 40, passage: int =
 
 
 def training_text(
-    docs: DataFrame, doc_id: str, text: str, lang: str, per_language: int, chars: int
+    docs: DataFrame, doc_id: str, text: str, lang: str, per_language: int, chars: int, languages: int
 ) -> tuple[list[str], list[str]]:
-    """Passages of up to ``chars`` characters from about ``per_language`` documents of each language."""
+    """Passages of up to ``chars`` characters from about ``per_language`` documents of each language.
+
+    Rows with one id, or with none, are chosen together, so the sample of a language is cut
+    at twice that number. Only the ``languages`` most frequent ones are taken.
+    """
     rows = docs.select(F.xxhash64(doc_id).alias("hash"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    counts = rows.groupBy("lang").count()
-    chosen = rows.join(counts, "lang").where(F.pmod("hash", F.col("count")) < per_language)
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    chosen = rows.join(F.broadcast(counts), "lang").where(F.pmod("hash", F.col("count")) < per_language)
     room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
     passage = F.substr("text", F.pmod(F.shiftright("hash", 20), room).cast("int") + 1, F.lit(chars))
-    found = sorted((r.hash, r.passage, r.lang) for r in chosen.select("hash", passage.alias("passage"), "lang").collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "passage"))
+    bounded = chosen.select("hash", passage.alias("passage"), "lang").withColumn("place", place).where(F.col("place") <= 2 * per_language)
+    found = sorted((r.hash, r.passage, r.lang) for r in bounded.collect())
     return [r[1] for r in found], [r[2] for r in found]
 
 
 def train(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-    per_language: int = 200, chars: int = 1500,
+    per_language: int = 200, chars: int = 1500, languages: int = 200,
 ) -> Model:
     """A labeller for the languages of ``docs``, from a bounded sample of them."""
-    return fit(*training_text(docs, doc_id, text, lang, per_language, chars))
+    return fit(*training_text(docs, doc_id, text, lang, per_language, chars, languages))
 
 
 def language(text: Column, model: Model) -> Column:

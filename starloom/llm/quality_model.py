@@ -159,12 +159,14 @@ def train(
     """Learn from ``labels`` (``doc_id`` and ``label``, 1 for good) of ``docs``.
 
     At most ``most`` labelled documents are used, chosen by a hash of their ids. Null
-    labels, and labels without a document, are left out.
+    labels, and labels without a document, are left out, and of several texts under one id
+    the first in order is used.
     """
     marks = labels.select(F.col(doc_id).alias("marked"), F.col(label).cast("int").alias("mark")).where("mark in (0, 1)")
     chosen = F.broadcast(marks.orderBy(F.xxhash64("marked")).limit(most))
     rows = docs.select(F.col(doc_id).alias("marked"), F.col(text).alias("text")).join(chosen, "marked")
-    found = sorted(tuple(r) for r in rows.select("marked", "mark", text_measures(F.col("text"))).collect())
+    one = rows.groupBy("marked", "mark").agg(F.min("text").alias("text"))
+    found = sorted(tuple(r) for r in one.select("marked", "mark", text_measures(F.col("text"))).collect())
     return fit(np.array([r[2] for r in found]).reshape(-1, len(MEASURES)), np.array([r[1] for r in found]))
 
 

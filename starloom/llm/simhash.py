@@ -179,15 +179,22 @@ def near_duplicates(
         docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle, seed).alias("fingerprint")),
         "fingerprints",
     )
-    prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "prints")
+    prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "prints")
     groups = components(linked_fingerprints(prints.select("fingerprint"), distance))
     placed = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
     first = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = placed.join(first, "component").select("fingerprint", "component_id")
-    named = prints.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+    named = stored(
+        prints.join(linked, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), "copies"
+        ),
+        "named",
     )
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Fewer than 1,000 fingerprints can have over a thousandth of all rows. Their rows stay where they are.
+    common = named.where(F.col("copies") * 1000 > marked.count())
+    found = marked.join(F.broadcast(common), "fingerprint", "left")
+    rest = found.where("copies is null").select("doc_id", "fingerprint").join(named, "fingerprint")
+    return found.where("copies is not null").unionByName(rest).select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

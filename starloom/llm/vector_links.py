@@ -106,7 +106,8 @@ def linked_vectors(
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id that links lead to, itself included) and ``kept`` (whether that is
-    its own). Other columns of ``vectors`` are left out.
+    its own). A row with a null id counts as any other, but never names a group that has
+    an id. Other columns of ``vectors`` are left out.
 
     Equal vectors are compared as one and counted as many. A bucket of more than
     ``block`` different vectors is cut into blocks, and pairs of blocks are compared in
@@ -114,7 +115,8 @@ def linked_vectors(
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.arrow_udf(unit, "array<double>")(embedding).alias("unit"))
     equal = stored(
-        rows.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")),
+        rows.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
+        .withColumn("first", F.monotonically_increasing_id()),  # names the vector, whatever ids its rows have
         "vectors",
     )
 
@@ -131,37 +133,37 @@ def linked_vectors(
 
     placed = stored(equal.withColumn("buckets", hashed("unit")), "buckets")
     shared = (
-        placed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where("count > 1")
-        .select("bucket", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+        placed.select(F.size("unit").alias("size"), F.explode("buckets").alias("bucket")).groupBy("size", "bucket").count()
+        .where("count > 1").select("size", "bucket", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     )
     # Block i of a bucket meets every other block j in the pair (min, max), and itself.
     own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
     meetings = (
-        placed.withColumn("bucket", F.explode("buckets")).join(shared, "bucket")
+        placed.withColumns({"size": F.size("unit"), "bucket": F.explode("buckets")}).join(shared, ["size", "bucket"])
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+            "size", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
             "own", "first", "copies", "unit", "buckets",
         )
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
+        .repartition("size", "bucket", "low", "high")
+        .sortWithinPartitions("size", "bucket", "low", "high")
     )
-    id_type = rows.schema["vec_id"].dataType.simpleString()
     met = stored(
-        meetings.mapInArrow(lambda batches: _compare(batches, cosine), f"first {id_type}, links long, other {id_type}"),
+        meetings.mapInArrow(lambda batches: _compare(batches, cosine), "first long, links long, other long"),
         "links",
     )
     groups = components(met.select("first", "other"))
     counts = met.groupBy("first").agg(F.sum("links").alias("links"))
-    smallest = groups.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = groups.join(smallest, "component").select(F.col("node").alias("first"), "component_id")
+    placed = groups.withColumnRenamed("node", "first").join(equal.select("first", "smallest"), "first")
+    smallest = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = placed.join(smallest, "component").select("first", "component_id")
     known = (
         equal.join(counts, "first", "left").join(named, "first", "left")
         .select(
             "unit",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "first").alias("component_id"),
+            F.coalesce("component_id", "smallest").alias("component_id"),
         )
     )
     return rows.join(known, "unit", "left").select(
@@ -181,11 +183,11 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
         nonlocal schema
         for batch in batches:
             schema = batch.schema
-            keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            keys = np.stack([batch.column(i).to_numpy() for i in range(4)])
             cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
             for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
                 part = batch.slice(start, end - start)
-                if held and any(held[-1].column(i)[0] != part.column(i)[0] for i in range(3)):
+                if held and any(held[-1].column(i)[0] != part.column(i)[0] for i in range(4)):
                     yield pa.Table.from_batches(held)
                     held.clear()
                 held.append(part)
@@ -197,8 +199,6 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
             continue
         group = group.combine_chunks()
         units = group["unit"].combine_chunks()
-        if len(set(np.diff(units.offsets.to_numpy()).tolist())) > 1:
-            continue  # hashing is seeded by length, so this is a chance meeting of different lengths
         x = units.flatten().to_numpy().reshape(len(units), -1)
         low, high, own = (group[c].to_numpy() for c in ("low", "high", "own"))
         near = np.triu(x @ x.T >= cosine, 1)
