@@ -267,16 +267,18 @@ def train(
 
 
 def language(text: Column, model: Model) -> Column:
-    """The language of each text: a struct of ``lang``, ``score`` and ``spans``.
+    """The language of each text: a struct of ``lang``, ``score``, ``spans``, ``words`` and ``evidence``.
 
-    ``score`` is the expected share of words in that language. ``spans`` lists runs of words
+    ``score`` is the expected share of words in that language. Among the known languages one
+    always comes first, even for a text in another. ``evidence`` therefore tells how much the
+    ``words`` look like any of them: the mean, over the words, of the best score for a language. ``spans`` lists runs of words
     with the same likeliest language (``lang``, ``words``), in order. A null text, one
     without letters, and any text if the model knows no language, is ``und`` with score 0.
     """
     spark = SparkSession.active()
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double, spans array<struct<lang: string, words: int>>")
+    @F.arrow_udf("lang string, score double, spans array<struct<lang: string, words: int>>, words int, evidence double")
     def label(texts: pa.Array) -> pa.Array:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
@@ -284,27 +286,33 @@ def language(text: Column, model: Model) -> Column:
         out = []
         for start, end in by_size(column, 1 << 20):
             out.append(_label(model, names, column[start:end]))
-        langs, scores, run_ends, run_langs, run_words = (np.concatenate(x) for x in zip(*out)) if out else ([],) * 5
+        found = (np.concatenate(x) for x in zip(*out)) if out else ([],) * 7
+        langs, scores, run_ends, run_langs, run_words, counts, evidence = found
         offsets = np.concatenate(([0], np.cumsum(run_ends))).astype(np.int32)
         runs = pa.StructArray.from_arrays(
             [pa.array(run_langs, pa.string()), pa.array(run_words, pa.int32())], ["lang", "words"]
         )
         return pa.StructArray.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(offsets), runs)],
-            ["lang", "score", "spans"],
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(offsets), runs),
+             pa.array(counts, pa.int32()), pa.array(evidence, pa.float64())],
+            ["lang", "score", "spans", "words", "evidence"],
         )
 
     return label(text)
 
 
 def _label(model: Model, names: np.ndarray, texts: list[str]) -> tuple[np.ndarray, ...]:
-    """Language, score and number of runs of each text; language and words of each run."""
+    """Language, score and number of runs of each text; language and words of each run; words and evidence."""
     words = words_of(texts)
     size = len(model.languages)
+    counts = np.bincount(words.text, minlength=len(texts))
     if not size or not len(words.text):
         none = np.empty(0, np.int64)
-        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts), np.int64), none, none
-    chances, _ = forward_backward(model.scores(words), model.transitions.astype(np.float32), *stretches(words.text))
+        unknown = np.full(len(texts), UNDETERMINED, object)
+        return unknown, np.zeros(len(texts)), np.zeros(len(texts), np.int64), none, none, counts, np.zeros(len(texts))
+    scores = model.scores(words)
+    evidence = np.bincount(words.text, scores.max(axis=1), len(texts)) / np.maximum(counts, 1)
+    chances, _ = forward_backward(scores, model.transitions.astype(np.float32), *stretches(words.text))
     new = np.flatnonzero(np.diff(words.text, prepend=-1))
     share = np.zeros((len(texts), size))
     share[words.text[new]] = np.add.reduceat(chances.astype(float), new) / np.diff(np.append(new, len(words.text)))[:, None]
@@ -313,7 +321,7 @@ def _label(model: Model, names: np.ndarray, texts: list[str]) -> tuple[np.ndarra
     runs = np.flatnonzero(np.diff(words.text * size + likeliest, prepend=-1))
     return (
         names[best], np.minimum(share.max(axis=1), 1.0), np.bincount(words.text[runs], minlength=len(texts)),
-        names[likeliest[runs]], np.diff(np.append(runs, len(words.text))),
+        names[likeliest[runs]], np.diff(np.append(runs, len(words.text))), counts, evidence,
     )
 
 

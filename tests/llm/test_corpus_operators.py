@@ -169,7 +169,7 @@ def test_languages_of_mixed_text():
     labels = ["aa", "ee"] * 20
     model = language_id.fit([text(x, 60) for x in labels], labels)
     names = np.array([*model.languages, language_id.UNDETERMINED], object)
-    lang, score, runs, run_langs, run_words = language_id._label(model, names, [text("aa", 30), text("ee", 9) + " " + text("aa", 20), "12 !", ""])
+    lang, score, runs, run_langs, run_words, words, evidence = language_id._label(model, names, [text("aa", 30), text("ee", 9) + " " + text("aa", 20), "12 !", ""])
     assert lang.tolist() == ["aa", "aa", "und", "und"] and score[0] > 0.9 and score[2] == 0
     assert runs.tolist() == [1, 2, 0, 0] and run_langs.tolist() == ["aa", "ee", "aa"] and run_words.tolist() == [30, 9, 20]
 

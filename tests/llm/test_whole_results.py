@@ -4,8 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
-
+import corpus_pipeline
 from starloom.llm import language_id, quality_model, simhash, toxicity, vector_links
 
 
@@ -85,3 +84,24 @@ def test_near_duplicates_hold_for_common_and_rare_fingerprints(spark):
     assert all(r.component_id == 0 for r in found if r.doc_id % 3 == 0)
     prints = {r.doc_id: r.fingerprint for r in found}
     assert prints == {i: np.uint64(simhash.text_fingerprint(t, 3, 42)).astype(np.int64) for i, t in rows}
+
+
+def test_stages_drop_toxic_and_foreign_texts_and_pack_the_rest(spark, small, data_dir):
+    """The first two stages and the last; the toxic words are learned from a folder with enough labels."""
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    foreign = spark.createDataFrame(
+        [(10**6 + i, " ".join(f"{a}wzq{b}" for a in "xkvj" for b in "uyoo"), None, "web", 0) for i in range(5)], "doc_id long, text string, lang string, source string, n_chars int"
+    )
+    both = docs.unionByName(foreign.select([foreign[f.name].cast(f.dataType) for f in docs.schema.fields]))
+    kept = corpus_pipeline.in_known_language(spark, both, small)
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    clean = {r.doc_id for r in docs.where("text rlike '[a-z]{3}'").select("doc_id").collect()}
+    assert not ids & set(range(10**6, 10**6 + 5)) and len(clean - ids) <= 0.01 * len(clean)
+    labelled = f"{data_dir}/sf0.01"
+    more = spark.read.parquet(f"{labelled}/documents.parquet")
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{labelled}/labels.parquet").collect()}
+    calm = {r.doc_id for r in corpus_pipeline.without_toxic(spark, more, labelled).select("doc_id").collect()}
+    toxic = [i for i, t in labels.items() if t == 1]
+    assert sum(i in calm for i in toxic) <= 0.2 * len(toxic) and len(calm) >= 0.85 * more.count()
+    pieces = corpus_pipeline.packed_sequences(spark, docs, small)
+    assert {r.doc_id for r in pieces.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
