@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from starloom.llm import language_id, packing, simhash, toxicity
 from starloom.llm.corpus import in_fold, read_table, stored, tokenizer_file, unused_name
 
+# Mean evidence of a text's words for a known language. Measured: 1.9 and more in languages that the model
+# was trained on, and below 1.8 for 95 % of texts in a language that it was not.
+LEAST_EVIDENCE = 1.8
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not likelier toxic than not. A fifth of the labels is kept for evaluation."""
@@ -22,9 +26,15 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with words, of which one known language has a fair share."""
-    model = language_id.train(docs)
-    return docs.where(language_id.language(F.col("text"), model)["score"] >= 0.3)
+    """Documents with words, of which one known language has a fair share.
+
+    A text in another language is likeliest in some known one too, but its words look like
+    none of them. Fewer than ten words say too little, and stay.
+    """
+    found = unused_name(docs, "found")
+    known = docs.withColumn(found, language_id.language(F.col("text"), language_id.train(docs)))
+    plain = (F.col(f"{found}.evidence") >= LEAST_EVIDENCE) | (F.col(f"{found}.words") < 10)
+    return known.where((F.col(f"{found}.score") >= 0.3) & plain).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
