@@ -7,7 +7,7 @@ only then join the small per-key results to the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import month_start
@@ -186,6 +186,23 @@ def current_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return fact.groupBy(F.lower("status").alias("status")).agg(*_sales())
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, orders and revenue of each cohort by months since its customers' first order.
+
+    A cohort is the customers whose first order fell into the same month.
+    """
+    fact = star_frames(spark, folder).fact.where(F.col(CUSTOMER_KEY).isNotNull() & F.col("order_date").isNotNull())
+    # One row per customer and month, so that a hot buyer is small before any window.
+    monthly = fact.groupBy(CUSTOMER_KEY, month_start("order_date").alias("month")).agg(*_sales())
+    first = F.min("month").over(Window.partitionBy(CUSTOMER_KEY))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = monthly.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_since", size.alias("cohort_size"), "buyers", "orders", "revenue")
+
+
 def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every price change between successive versions of a product."""
     history = product_history_frame(spark, folder)
@@ -260,8 +277,16 @@ FROM (SELECT product_id, __START_AT AS changed_at, price AS new_price,
 WHERE pos > 1"""
     by_status = f"""SELECT lower(status) AS status, count(*) AS orders, sum(total_amount) AS revenue
 FROM ({FACT}) GROUP BY 1"""
+    retention = f"""
+WITH o AS (SELECT *, date_trunc('month', order_date) AS month FROM ({FACT})
+           WHERE DimCustomerKey IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT DimCustomerKey, min(month) AS cohort FROM o GROUP BY 1),
+s AS (SELECT cohort, count(*) AS size FROM c GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       any_value(size) AS cohort_size, count(DISTINCT DimCustomerKey) AS buyers, count(*) AS orders, sum(total_amount) AS revenue
+FROM o JOIN c USING (DimCustomerKey) JOIN s USING (cohort) GROUP BY cohort, month"""
     return (by_year, by_domain, by_channel, by_brand, by_region, top_customers, sales_rank, summary,
-            without, price_changes, by_status)
+            without, price_changes, by_status, retention)
 
 
 (
@@ -276,4 +301,5 @@ FROM ({FACT}) GROUP BY 1"""
     CUSTOMERS_WITHOUT_ORDERS_SQL,
     PRODUCT_PRICE_CHANGES_SQL,
     CURRENT_ORDERS_BY_STATUS_SQL,
+    CUSTOMER_COHORT_RETENTION_SQL,
 ) = _report_sql()
