@@ -208,13 +208,29 @@ def decode(ids: Column, ranks: str) -> Column:
     return text(ids)
 
 
+def round_trip(text: Column, ranks: str) -> Column:
+    """``ids`` of ``text`` as ``encode`` gives them, and ``decoded``, the bytes that they stand for.
+
+    Both come from one call, so that each text is encoded once.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = byte_bpe(ranks)
+        ids = [encoder.encode(t.as_py()) for t in texts]
+        decoded = map(encoder.decode, ids)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: token counts, and digests of ids and bytes."""
     path = ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    docs = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
+    docs = read_table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), path).alias("text"))
     return docs.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        (F.octet_length("text.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("text.ids", 256).alias("ids_sha256"),
+        F.sha2("text.decoded", 256).alias("decoded_sha256"),
     )
