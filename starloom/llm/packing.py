@@ -107,6 +107,32 @@ def power_of_two_cuts(pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
         yield cut
 
 
+def settled(
+    waiting: Iterable[Piece], window: int, slack: int, carry: int
+) -> tuple[list[list[Piece]], list[Piece]]:
+    """Sequences that are done, and at most ``carry`` tokens in pieces to pack again later.
+
+    Windows with up to ``slack`` free tokens are done. If the others hold too much, the
+    fullest of them are cut into sequences that need no padding.
+    """
+    done: list[list[Piece]] = []
+    open_windows = []
+    for pieces, free in best_fit_decreasing(waiting, window):  # the fullest first
+        if free <= slack:
+            done.append(pieces)
+        else:
+            open_windows.append((pieces, window - free))
+    held = sum(used for _, used in open_windows)
+    left: list[Piece] = []
+    for pieces, used in open_windows:
+        if held > carry:
+            done += power_of_two_cuts(pieces)
+            held -= used
+        else:
+            left += pieces
+    return done, left
+
+
 def packed(
     docs: DataFrame,
     tokenizer: str,
@@ -129,7 +155,8 @@ def packed(
 
     Each partition is packed for itself, without a shuffle, in buffers of about
     ``buffer_tokens`` tokens that bound its memory. Badly filled windows of a buffer are
-    packed again with the next.
+    packed again with the next, up to half a buffer of them. Of a document longer than a
+    window only the end waits.
     """
     slack = window // 64
 
@@ -139,8 +166,8 @@ def packed(
         sequence = TaskContext.get().partitionId() << 33
         columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         types: list = []
-        names: list = []
-        tokens: list[bytes] = []
+        # Name, tokens in all, first token still held, and the ids from there on.
+        texts: list[tuple] = []
         waiting: list[Piece] = []
         held = 0
 
@@ -150,9 +177,9 @@ def packed(
             for pieces in sequences:
                 offset = 0
                 for doc, start, length in pieces:
-                    ids = tokens[doc]
-                    part = ids[4 * start : 4 * (start + length)]
-                    out.append((names[doc], start, length, part, len(ids) // 4, sequence, offset))
+                    name, total, first, ids = texts[doc]
+                    part = ids[4 * (start - first) : 4 * (start - first + length)]
+                    out.append((name, start, length, part, total, sequence, offset))
                     offset += length
                 sequence += 1
                 if len(out) >= 2000:
@@ -168,31 +195,23 @@ def packed(
 
         for batch in batches:
             types = [batch.column(0).type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
-            full: list[list[Piece]] = []
             for name, ids in zip(batch.column(0).to_pylist(), encoder.ids(batch.column(1).to_pylist())):
-                doc = len(names)
-                names.append(name)
-                tokens.append(ids + end)
-                total = len(ids) // 4 + 1
-                full += [[(doc, at, window)] for at in range(0, total - window + 1, window)]
-                if total % window:
-                    waiting.append((doc, total - total % window, total % window))
-                held += total
-            yield from rows(full)
-            if held >= buffer_tokens:
-                done = []
-                left: list[Piece] = []
-                for pieces, free in best_fit_decreasing(waiting, window):
-                    if free <= slack:
-                        done.append(pieces)
-                    else:
-                        left += pieces
-                yield from rows(done)
-                keep = {doc: i for i, doc in enumerate(sorted({p[0] for p in left}))}
-                names = [names[doc] for doc in keep]
-                tokens = [tokens[doc] for doc in keep]
-                waiting = [(keep[doc], start, length) for doc, start, length in left]
-                held = sum(len(t) // 4 for t in tokens)
+                doc, total = len(texts), len(ids) // 4 + 1
+                rest = total % window
+                texts.append((name, total, 0, ids + end))
+                if total >= window:
+                    yield from rows([(doc, at, window)] for at in range(0, total - rest, window))
+                    texts[doc] = (name, total, total - rest, (ids + end)[4 * (total - rest) :])
+                if rest:
+                    waiting.append((doc, total - rest, rest))
+                held += rest
+                if held >= buffer_tokens:
+                    done, left = settled(waiting, window, slack, buffer_tokens // 2)
+                    yield from rows(done)
+                    keep = {doc: i for i, doc in enumerate(sorted({p[0] for p in left}))}
+                    texts = [texts[doc] for doc in keep]
+                    waiting = [(keep[doc], start, length) for doc, start, length in left]
+                    held = sum(length for _, _, length in waiting)
         ended: list[list[Piece]] = []
         for pieces, free in best_fit_decreasing(waiting, window):
             ended += power_of_two_cuts(pieces) if free > slack else [pieces]
