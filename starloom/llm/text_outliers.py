@@ -89,13 +89,22 @@ _SIZE = len(FEATURES)
 _HALF_SPREAD = 1.92
 
 
-def _with_distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
+# Up to so many groups, their estimates (20 numbers each) are sent to every task, so that the rows of a
+# large group stay where they are. More groups are joined by key.
+FEW_GROUPS = 100_000
+
+
+def _beside(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
+    return rows.join(F.broadcast(groups) if few else groups, "key")
+
+
+def _with_distance(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
     """``rows`` with their squared Mahalanobis distance from the centre of their group.
 
     ``groups`` has the centre ``m0``... and the lower triangle ``l00``, ``l10``... that, times
     its own transpose, is the covariance. Solving for it row by row gives the distance.
     """
-    out = rows.join(groups, "key")
+    out = _beside(rows, groups, few)
     for i in range(_SIZE):
         rest = F.col(f"x{i}") - F.col(f"m{i}")
         for j in range(i):
@@ -124,18 +133,19 @@ def _estimates(nearest: DataFrame) -> DataFrame:
     return out.select("key", *[f"m{i}" for i in range(_SIZE)], *[f"l{i}{j}" for i, j in pairs])
 
 
-def robust_groups(rows: DataFrame, steps: int = 5) -> DataFrame:
+def robust_groups(rows: DataFrame, few: bool, steps: int = 5) -> DataFrame:
     """Centre and spread of each ``key`` by minimum covariance determinant.
 
     ``rows`` has ``key`` and ``x0``... Every step keeps the nearest half of a group, by the
-    estimates so far, and never makes the determinant larger.
+    estimates so far. That never makes the determinant of their covariance larger, but for
+    the least spread that is added to it. ``few`` says that there are few groups.
     """
     zero = [F.lit(0.0).alias(f"l{i}{j}") if i != j else F.lit(FEATURES[i][1]).alias(f"l{i}{i}") for i in range(_SIZE) for j in range(i + 1)]
     groups = rows.groupBy("key").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(_SIZE)]).select("*", *zero)
     for _ in range(steps):
-        far = _with_distance(rows, groups)
+        far = _with_distance(rows, groups, few)
         halves = far.groupBy("key").agg(F.percentile_approx("distance", 0.5).alias("half"))
-        groups = stored(_estimates(far.join(halves, "key").where("distance <= half")), "groups")
+        groups = stored(_estimates(_beside(far, halves, few).where("distance <= half")), "groups")
     return groups
 
 
@@ -159,8 +169,9 @@ def judged(
     ).select("*", *[F.expr(f).alias(f"x{i}") for i, (f, _) in enumerate(FEATURES)])
     passed = counted.where("not base_failed")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    estimates = robust_groups(passed.select("key", *[f"x{i}" for i in range(_SIZE)]))
-    far = _with_distance(passed, estimates)
+    few = passed.select("key").distinct().count() <= FEW_GROUPS
+    estimates = robust_groups(passed.select("key", *[f"x{i}" for i in range(_SIZE)]), few)
+    far = _with_distance(passed, estimates, few)
     return far.select(*columns, (F.col("distance") <= most).alias("kept"), "distance").unionByName(
         counted.where("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
     )
