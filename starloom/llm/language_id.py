@@ -84,6 +84,7 @@ class Model:
     lexicon: np.ndarray
     word_weights: np.ndarray
     transitions: np.ndarray
+    typical: np.ndarray | None = None  # of each language, the median evidence of its training texts
 
     def scores(self, words: Words) -> np.ndarray:
         total = np.zeros((words.features.shape[1], len(self.languages)), np.float32)
@@ -234,9 +235,19 @@ def fit(texts: list[str], languages: list[str], steps: int = 40, passage: int =
             step -= 0.05 * value  # towards 0, so that rare features stay weak
             total += step**2
             value += 0.3 * step / np.sqrt(total)
+    if not count:
+        return model
+    evidence, present = _evidence(model.scores(words), words, len(texts)), np.unique(words.text)
+    of_text = np.array([labels.index(x) for x in languages], np.int64)[present]
+    model.typical = np.array([np.median(evidence[present][of_text == i]) if (of_text == i).any() else 0.0 for i in range(size)])
     return model
 
 
+def _evidence(scores: np.ndarray, words: Words, texts: int) -> np.ndarray:
+    """Of each text, the mean over its words of the best score for a language."""
+    return np.bincount(words.text, scores.max(axis=1), texts) / np.maximum(np.bincount(words.text, minlength=texts), 1)
+
+
 def training_text(
     docs: DataFrame, doc_id: str, text: str, lang: str, per_language: int, chars: int, languages: int
 ) -> tuple[list[str], list[str]]:
@@ -271,8 +282,8 @@ def language(text: Column, model: Model) -> Column:
 
     ``score`` is the expected share of words in that language. Among the known languages one
     always comes first, even for a text in another. ``evidence`` therefore tells how much the
-    ``words`` look like any of them: the mean, over the words, of the best score for a language. ``spans`` lists runs of words
-    with the same likeliest language (``lang``, ``words``), in order. A null text, one
+    ``words`` look like that language: their mean score, divided by what is typical of training
+    texts in it (1 if the model knows no other language). ``spans`` lists runs of words with the same likeliest language (``lang``, ``words``), in order. A null text, one
     without letters, and any text if the model knows no language, is ``und`` with score 0.
     """
     spark = SparkSession.active()
@@ -311,12 +322,14 @@ def _label(model: Model, names: np.ndarray, texts: list[str]) -> tuple[np.ndarra
         unknown = np.full(len(texts), UNDETERMINED, object)
         return unknown, np.zeros(len(texts)), np.zeros(len(texts), np.int64), none, none, counts, np.zeros(len(texts))
     scores = model.scores(words)
-    evidence = np.bincount(words.text, scores.max(axis=1), len(texts)) / np.maximum(counts, 1)
     chances, _ = forward_backward(scores, model.transitions.astype(np.float32), *stretches(words.text))
     new = np.flatnonzero(np.diff(words.text, prepend=-1))
     share = np.zeros((len(texts), size))
     share[words.text[new]] = np.add.reduceat(chances.astype(float), new) / np.diff(np.append(new, len(words.text)))[:, None]
     best = np.where(share.any(axis=1), share.argmax(axis=1), size)
+    # How large scores get differs between languages and models, so only the ratio says something.
+    typical = np.append(np.zeros(size) if model.typical is None else model.typical, 0.0)[best]
+    evidence = np.where(typical > 0, _evidence(scores, words, len(texts)) / np.where(typical > 0, typical, 1), 1.0)
     likeliest = chances.argmax(axis=1)
     runs = np.flatnonzero(np.diff(words.text * size + likeliest, prepend=-1))
     return (

@@ -174,6 +174,22 @@ def test_languages_of_mixed_text():
     assert runs.tolist() == [1, 2, 0, 0] and run_langs.tolist() == ["aa", "ee", "aa"] and run_words.tolist() == [30, 9, 20]
 
 
+@pytest.mark.parametrize("count", [20, 400])
+def test_evidence_is_near_one_in_known_languages_however_much_was_learned(count):
+    rng = random.Random(8)
+    sounds = {"aa": ["ba", "la", "ma", "na"], "ee": ["ke", "te", "pe", "se"], "oo": ["go", "do", "ro", "xo"]}
+    text = lambda lang: " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(40))
+    labels = ["aa", "ee", "ee", "ee"] * count  # one language is rarer than the other
+    model = language_id.fit([text(x) for x in labels], labels)
+    names = np.array([*model.languages, language_id.UNDETERMINED], object)
+    *_, evidence = language_id._label(model, names, [text("aa"), text("ee"), text("oo")])
+    assert evidence[:2] == pytest.approx(1, abs=0.25) and evidence[2] < 0.5
+
+    alone = language_id.fit([text("aa")], ["aa"])
+    assert language_id._label(alone, names[[0, 2]], [text("ee")])[-1].tolist() == [1]
+    assert language_id.fit([], []).languages == []
+
+
 def test_hidden_words_are_restored_and_scored(spark):
     clean = ["the cat sat on the mat and was stupendous"] * 40
     rude = [f"the cat is stupid and sat {i}" for i in range(20)]
