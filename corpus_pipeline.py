@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from starloom.llm import language_id, packing, simhash, toxicity
 from starloom.llm.corpus import in_fold, read_table, stored, tokenizer_file, unused_name
 
-# Mean evidence of a text's words for a known language. Measured: 1.9 and more in languages that the model
-# was trained on, and below 1.8 for 95 % of texts in a language that it was not.
-LEAST_EVIDENCE = 1.8
+# Least evidence for a text's language, where 1 is typical of texts in it. Measured on texts of ten words
+# and more: at least 0.72 for 99 % of texts in a language that the model was trained on, and below 0.61 for
+# half to nearly all of those in one that it was not.
+LEAST_EVIDENCE = 0.6
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
