@@ -1,5 +1,7 @@
 """Settings that keep tasks small."""
 
+from pyspark.sql import functions as F
+
 from starloom.session import configure
 
 
@@ -11,3 +13,19 @@ def test_rows_are_not_sorted_for_a_partitioned_table(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE by_year")
     assert "InsertIntoHadoopFs" in plan and "Sort" not in plan
+
+
+def test_shuffles_have_more_partitions_than_the_session_names_if_the_rows_need_them(spark):
+    configure(spark)
+    small = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        counts = spark.range(50_000).groupBy((F.col("id") * 7).alias("k")).count()
+        assert counts.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
