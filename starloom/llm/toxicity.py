@@ -21,7 +21,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import by_size, in_fold, read_table
+from starloom.llm.corpus import by_size, in_fold, read_table, stored
 
 # Letters that digits and signs are written for.
 LEET = {
@@ -100,9 +100,16 @@ def lexicon(texts: list[str], least: int = 3) -> dict[str, float]:
 
     Beginnings of these words that are no words themselves are there too, at an infinite price.
     """
-    counts = Counter(w for t in texts for x in _chunks(t) if " " not in x for w in _WORDS.findall(x))
-    total = sum(counts.values())
-    words = {w: math.log(total / n) for w, n in counts.items() if n >= least}
+    counts = Counter(w for t in texts for w in _clear_words(t))
+    return _priced({w: n for w, n in counts.items() if n >= least}, sum(counts.values()))
+
+
+def _clear_words(text: str | None) -> list[str]:
+    return [w for x in _chunks(text) if " " not in x for w in _WORDS.findall(x)]
+
+
+def _priced(counts: dict[str, int], total: int) -> dict[str, float]:
+    words = {w: math.log(total / n) for w, n in counts.items()}
     return {w[:n]: math.inf for w in words for n in range(1, len(w))} | words
 
 
@@ -233,6 +240,59 @@ class Model:
         return 1 - math.exp(-self.base - sum(map(self._evidence.__getitem__, set(_chunks(text)))))
 
 
+def _telling(
+    counts: Iterable[tuple[str, int, int]], bad: int, good: int, share: float, evidence: float, least: float
+) -> dict[str, float]:
+    """The weights of the telling features among (feature, toxic texts with it, clean texts with it)."""
+    size = bad + good
+
+    def ratio(k: int, n: int) -> float:
+        cells = ((k, n, bad), (n - k, n, good), (bad - k, size - n, bad), (good - n + k, size - n, good))
+        return 2 * sum(x * math.log(x * size / (row * column)) for x, row, column in cells if x > 0)
+
+    weights = {}
+    for feature, k, others in counts:
+        odds = _odds(k, others, bad, good, share)
+        if odds > least and ratio(k, k + others) >= evidence:
+            weights[feature] = math.log1p(odds)
+    return weights
+
+
+def _odds(k, others, bad: int, good: int, share: float):
+    """The odds (number or column) that a feature in ``k`` toxic and ``others`` clean texts makes a text toxic."""
+    return (k + 0.5) / (others + 0.5) * ((good + 1) / (bad + 1) * share / (1 - share))
+
+
+def _base(missed: float, quiet: float, share: float) -> float:
+    """The model's base, from the shares of toxic and of clean texts without a telling feature."""
+    base = (missed * share + 1e-4) / (missed * share + quiet * (1 - share) + 2e-4)
+    return -math.log(1 - min(base, 0.49))
+
+
+def _unlearned(letters: np.ndarray, share: float) -> Model:
+    return Model(letters, -math.log(1 - min(max(share, 0.001), 0.999)), {}, {})
+
+
+class _Features(dict):
+    """The features of each chunk of text; worked out when first asked for."""
+
+    def __init__(self, letters: np.ndarray, words: dict[str, float], size: int = 200_000):
+        self._given = letters, words, size
+
+    def __reduce__(self):
+        return _Features, self._given
+
+    def __missing__(self, chunk: str) -> tuple[str, ...]:
+        letters, words, size = self._given
+        if len(self) >= size:
+            self.clear()
+        self[chunk] = found = tuple(f for w in _WORDS.findall(_clear(chunk, letters, words)) for f in features(w))
+        return found
+
+    def of(self, text: str | None) -> set[str]:
+        return {f for chunk in set(_chunks(text)) for f in self[chunk]}
+
+
 def fit(texts: list[str], toxic: list[int], letters: np.ndarray, share: float, evidence: float = 18.0, least: float = 6.0) -> Model:
     """Learn from texts marked toxic (1) or not (0); ``share`` of all texts are toxic.
 
@@ -240,51 +300,88 @@ def fit(texts: list[str], toxic: list[int], letters: np.ndarray, share: float, e
     ``evidence`` count, and that make a text toxic at odds of ``least`` or better, so that
     chance words have no say.
     """
-    bad, size = sum(toxic), len(toxic)
-    good = size - bad
+    bad = sum(toxic)
+    good = len(toxic) - bad
     if not bad or not good:
-        return Model(letters, -math.log(1 - min(max(share, 0.001), 0.999)), {}, {})
+        return _unlearned(letters, share)
     words = lexicon(texts)
-    found = [{f for w in set(_WORDS.findall(restored(t, letters, words))) for f in features(w)} for t in texts]
+    found = list(map(_Features(letters, words).of, texts))
     in_bad = Counter(f for x, y in zip(found, toxic) if y for f in x)
     in_good = Counter(f for x, y in zip(found, toxic) if not y for f in x if f in in_bad)
-
-    def ratio(k: int, n: int) -> float:
-        cells = ((k, n, bad), (n - k, n, good), (bad - k, size - n, bad), (good - n + k, size - n, good))
-        return 2 * sum(x * math.log(x * size / (row * column)) for x, row, column in cells if x > 0)
-
-    weights = {}
-    for feature, k in in_bad.items():
-        others = in_good[feature]
-        odds = (k + 0.5) / (bad + 1) * (good + 1) / (others + 0.5) * share / (1 - share)
-        if odds > least and ratio(k, k + others) >= evidence:
-            weights[feature] = math.log1p(odds)
+    weights = _telling(((f, k, in_good[f]) for f, k in in_bad.items()), bad, good, share, evidence, least)
     silent = [not (x & weights.keys()) for x in found]
     missed = sum(1 for x, y in zip(silent, toxic) if x and y) / bad
     quiet = sum(1 for x, y in zip(silent, toxic) if x and not y) / good
-    base = (missed * share + 1e-4) / (missed * share + quiet * (1 - share) + 2e-4)
-    return Model(letters, -math.log(1 - min(base, 0.49)), weights, words)
+    return Model(letters, _base(missed, quiet, share), weights, words)
+
+
+def _tally(rows: DataFrame, entries: Callable[[str | None], Iterable[str]], most: int = 300_000) -> DataFrame:
+    """How often each of the ``entries`` of a text occurs in toxic and in clean ``rows``.
+
+    Every task adds up its texts, and passes its sums on when it has ``most`` of them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: Counter = Counter()
+
+        def passed_on() -> pa.RecordBatch:
+            names, marks = zip(*sums) if sums else ((), ())
+            columns = [pa.array(names, pa.string()), pa.array(marks, pa.int32()), pa.array(sums.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["entry", "mark", "times"])
+
+        for batch in batches:
+            for text, mark in zip(batch["text"], batch["mark"].to_pylist()):
+                sums.update((x, mark) for x in entries(text.as_py()))
+                if len(sums) >= most:
+                    yield passed_on()
+                    sums.clear()
+        yield passed_on()
+
+    times = lambda mark: F.sum(F.when(F.col("mark") == mark, F.col("times")).otherwise(0))
+    sums = rows.select("text", "mark").mapInArrow(count, "entry string, mark int, times long")
+    return sums.groupBy("entry").agg(times(1).alias("toxic"), times(0).alias("clean"))
+
+
+def fit_rows(
+    rows: DataFrame, letters: np.ndarray, share: float, evidence: float = 18.0, least: float = 6.0, rare: float = 2e-6
+) -> Model:
+    """As :func:`fit`, from all ``rows`` (``text`` and ``mark``), which are counted where they are.
+
+    Words known in the clear are those that occur three times and are at least the share
+    ``rare`` of all words, so the model stays small however many texts there are.
+    """
+    sizes = dict(rows.groupBy("mark").count().collect())
+    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    if not bad or not good:
+        return _unlearned(letters, share)
+    clear = stored(_tally(rows, _clear_words).select("entry", (F.col("toxic") + F.col("clean")).alias("times")), "words")
+    total = clear.agg(F.sum("times")).first()[0] or 0
+    words = _priced(dict(clear.where(F.col("times") >= max(3, rare * total)).collect()), total)
+
+    known = rows.sparkSession.sparkContext.broadcast(_Features(letters, words))
+    counts = _tally(rows, lambda text: known.value.of(text))
+    likely = counts.where((F.col("toxic") > 0) & (_odds(F.col("toxic"), F.col("clean"), bad, good, share) > least))
+    weights = _telling(likely.collect(), bad, good, share, evidence, least)
+
+    telling = frozenset(weights)
+    silent = _tally(rows, lambda text: ("",) if telling.isdisjoint(known.value.of(text)) else ()).collect()
+    missed, quiet = (silent[0].toxic / bad, silent[0].clean / good) if silent else (0.0, 0.0)
+    return Model(letters, _base(missed, quiet, share), weights, words)
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, letters: np.ndarray, doc_id: str = "doc_id", text: str = "text",
-    label: str = "toxic", toxic: int = 1500, clean: int = 3000,
+    docs: DataFrame, labels: DataFrame, letters: np.ndarray, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
 ) -> Model:
-    """Learn from ``labels`` (``doc_id`` and ``label``, 0 or 1) of ``docs``.
+    """Learn from all ``labels`` (``doc_id`` and ``label``, 0 or 1) of ``docs``.
 
-    At most ``toxic`` and ``clean`` labelled documents are used, chosen by a hash of
-    their ids. Documents without a label, and labels without a document, are left out, and
-    of several texts under one id the first in order is used.
+    Documents without a label, and labels without a document, are left out, and of several
+    texts under one id the first in order is used.
     """
-    marks = labels.select(F.col(doc_id).alias("marked"), F.col(label).cast("int").alias("mark"))
-    order = F.xxhash64("marked")
-    counts = dict(marks.where("mark in (0, 1)").groupBy("mark").count().collect())
+    marks = labels.select(F.col(doc_id).alias("marked"), F.col(label).cast("int").alias("mark")).where("mark in (0, 1)")
+    counts = dict(marks.groupBy("mark").count().collect())
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
-    chosen = marks.where("mark = 1").orderBy(order).limit(toxic).unionAll(marks.where("mark = 0").orderBy(order).limit(clean))
-    rows = docs.select(F.col(doc_id).alias("marked"), F.col(text).alias("text")).join(F.broadcast(chosen), "marked")
-    one = rows.groupBy("marked", "mark").agg(F.min("text").alias("text"))
-    found = sorted((r.marked, r.mark, r.text or "") for r in one.collect())
-    return fit([r[2] for r in found], [r[1] for r in found], letters, share)
+    rows = docs.select(F.col(doc_id).alias("marked"), F.col(text).alias("text")).join(marks, "marked")
+    return fit_rows(stored(rows.groupBy("marked", "mark").agg(F.min("text").alias("text")), "labelled"), letters, share)
 
 
 def toxicity(text: Column, model: Model) -> Column:

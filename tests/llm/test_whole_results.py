@@ -54,7 +54,7 @@ def test_one_text_is_learned_of_a_repeated_document(spark, monkeypatch):
     docs = spark.createDataFrame([(1, f"stupid {i}") for i in range(2000)] + [(2, "fine")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1), (3, 1, 1), (4, None, None)], "doc_id long, toxic int, quality int")
     seen = []
-    monkeypatch.setattr(toxicity, "fit", lambda texts, *rest: seen.append(texts))
+    monkeypatch.setattr(toxicity, "fit_rows", lambda rows, *rest: seen.append([r.text for r in rows.orderBy("marked").collect()]))
     toxicity.train(docs, labels, None)
     assert seen == [["stupid 0", "fine"]]
     monkeypatch.setattr(quality_model, "fit", lambda values, marks: seen.append(len(values)))
@@ -62,6 +62,17 @@ def test_one_text_is_learned_of_a_repeated_document(spark, monkeypatch):
     assert seen[1] == 2
 
 
+def test_toxicity_is_learned_from_every_label(spark):
+    # Texts made up for the test. The rare word stands in 12 of 5,000 toxic texts.
+    rows = [(i, "you zorgling" if i < 12 else "you stupid man", 1) for i in range(5000)] + [(i, f"a good man {i}", 0) for i in range(5000, 12_000)]
+    both = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    letters = toxicity.letter_model(both)
+    model = toxicity.train(both, both.drop("text"), letters)
+    alike = toxicity.fit([r[1] for r in rows], [r[2] for r in rows], letters, 5 / 12)
+    assert "zorgling" in model.weights and model.weights == pytest.approx(alike.weights)
+    assert model.words == pytest.approx(alike.words) and model.base == pytest.approx(alike.base)
+
+
 def test_vectors_of_other_lengths_and_repeated_ids_break_no_links(spark):
     draw = np.random.default_rng(3)
     rows = []
