@@ -19,6 +19,7 @@ import functools
 import itertools
 import math
 import re
+import string
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import by_size, in_fold, read_table, stored
+from starloom.session import filter_before_joins
 
 # Letters that digits and signs are written for.
 LEET = {
@@ -48,6 +50,9 @@ _HIDDEN = re.compile(
 # Three or more neighbours with at most one letter or digit each, in a text with single spaces.
 _SPACED = re.compile(r" (?:(?:[^\w ]|_)*+[^\W_]?+(?:[^\w ]|_)*+ ){3,}+")
 _WORDS = re.compile(rf"{_LETTER}+")
+_PAIR = re.compile(r"(.)\1")
+_TRIPLE = re.compile(r"(.)\1\1")
+_MARKS = "".join(x for x in string.punctuation if x not in LEET)
 _EDGE = 0  # the language model's symbol for anything but a letter
 _SYMBOLS = 27
 _UNKNOWN = -math.log(0.1)  # a tenth is left to words that are not known
@@ -124,6 +129,10 @@ def restore(
     is left out for ``double``. Longer repeats, and marks that stand for no letter, cost little
     to leave out.
     """
+    word = written.strip(_MARKS)  # marks around a word end it, and change nothing else
+    if word.isalpha() and len(pairs := _PAIR.findall(word)) < 5 and not _TRIPLE.search(word):
+        before, after = written.split(word, 1)
+        return before + _restored_pairs(word, len(pairs), letters, words, double) + after
     # The cheapest way to each state: price, and what was read, last first. A state is the
     # beginning of a known word, or the last two symbols of any other.
     paths: dict[str | tuple[int, int], tuple[float, tuple]] = {"": (0.0, ())}
@@ -164,6 +173,24 @@ def restore(
     return "".join(reversed(out))
 
 
+def _restored_pairs(written: str, pairs: int, letters: np.ndarray, words: dict[str, float], double: float) -> str:
+    """The likeliest reading of one word of letters, in which only one letter of each pair can be left out."""
+    best, cheapest = written, math.inf
+    parts = _PAIR.split(written)  # what stands between the pairs, and the letter of each pair
+    for single in itertools.product((False, True), repeat=pairs):
+        read = "".join(x * 2 if i % 2 and not single[i // 2] else x for i, x in enumerate(parts))
+        a = b = _EDGE
+        unknown = _UNKNOWN
+        for x in read:
+            symbol = _symbol(x)
+            unknown += letters.item(a, b, symbol)
+            a, b = b, symbol
+        price = double * sum(single) + min(unknown + letters.item(a, b, _EDGE), words.get(read, math.inf))
+        if price < cheapest:
+            best, cheapest = read, price
+    return best
+
+
 def _ended(paths: dict, letters: np.ndarray, words: dict[str, float]) -> tuple[float, tuple]:
     """The cheapest of ``paths`` if a word ends here."""
     return min(
@@ -209,13 +236,15 @@ class _Evidence(dict):
 
     def __init__(self, model: Model, size: int = 600_000):
         self._model, self._size = model, size
+        self._heads = {f[:3] for f in model.weights}  # every feature of a word begins with its first three letters
 
     def __missing__(self, chunk: str) -> float:
         if len(self) >= self._size:
             self.clear()
         model = self._model
         clear = _clear(chunk, model.letters, model.words)
-        known = [model.weights[f] for w in _WORDS.findall(clear) for f in features(w) if f in model.weights]
+        likely = [w for w in _WORDS.findall(clear) if w[:3] in self._heads]
+        known = [model.weights[f] for w in likely for f in features(w) if f in model.weights]
         self[chunk] = most = max(known, default=0.0)
         return most
 
@@ -236,6 +265,10 @@ class Model:
     def __reduce__(self):
         return Model, (self.letters, self.base, self.weights, self.words)
 
+    def tells(self, text: str | None) -> bool:
+        """Whether ``text`` has a telling word or beginning."""
+        return any(map(self._evidence.__getitem__, _chunks(text)))
+
     def score(self, text: str | None) -> float:
         return 1 - math.exp(-self.base - sum(map(self._evidence.__getitem__, set(_chunks(text)))))
 
@@ -290,7 +323,7 @@ class _Features(dict):
         return found
 
     def of(self, text: str | None) -> set[str]:
-        return {f for chunk in set(_chunks(text)) for f in self[chunk]}
+        return set().union(*map(self.__getitem__, set(_chunks(text))))
 
 
 def fit(texts: list[str], toxic: list[int], letters: np.ndarray, share: float, evidence: float = 18.0, least: float = 6.0) -> Model:
@@ -363,8 +396,8 @@ def fit_rows(
     likely = counts.where((F.col("toxic") > 0) & (_odds(F.col("toxic"), F.col("clean"), bad, good, share) > least))
     weights = _telling(likely.collect(), bad, good, share, evidence, least)
 
-    telling = frozenset(weights)
-    silent = _tally(rows, lambda text: ("",) if telling.isdisjoint(known.value.of(text)) else ()).collect()
+    told = rows.sparkSession.sparkContext.broadcast(Model(letters, 0.0, weights, words))
+    silent = _tally(rows, lambda text: () if told.value.tells(text) else ("",)).collect()
     missed, quiet = (silent[0].toxic / bad, silent[0].clean / good) if silent else (0.0, 0.0)
     return Model(letters, _base(missed, quiet, share), weights, words)
 
@@ -380,6 +413,7 @@ def train(
     marks = labels.select(F.col(doc_id).alias("marked"), F.col(label).cast("int").alias("mark")).where("mark in (0, 1)")
     counts = dict(marks.groupBy("mark").count().collect())
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
+    filter_before_joins(docs.sparkSession)  # most texts have no label, and need not be shuffled
     rows = docs.select(F.col(doc_id).alias("marked"), F.col(text).alias("text")).join(marks, "marked")
     return fit_rows(stored(rows.groupBy("marked", "mark").agg(F.min("text").alias("text")), "labelled"), letters, share)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starloom.session import configure
+from starloom.session import configure, filter_before_joins
 
 
 def test_rows_are_not_sorted_for_a_partitioned_table(spark, tmp_path):
@@ -29,3 +29,19 @@ def test_shuffles_have_more_partitions_than_the_session_names_if_the_rows_need_t
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_rows_without_a_partner_are_dropped_before_they_are_shuffled(spark, tmp_path):
+    spark.range(1000).withColumn("text", F.col("id").cast("string")).write.parquet(f"{tmp_path}/texts")
+    spark.range(50).withColumn("mark", F.col("id") % 3).write.parquet(f"{tmp_path}/marks")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        filter_before_joins(spark)
+        marks = spark.read.parquet(f"{tmp_path}/marks").where("mark in (0, 1)")
+        joined = spark.read.parquet(f"{tmp_path}/texts").join(marks, "id")
+        joined.createOrReplaceTempView("joined")
+        assert "might_contain" in spark.sql("EXPLAIN SELECT * FROM joined").first()[0]
+        assert joined.count() == 34
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
