@@ -31,6 +31,11 @@ def test_shuffles_have_more_partitions_than_the_session_names_if_the_rows_need_t
             spark.conf.set(key, value)
 
 
+def test_tasks_read_small_parts_of_a_table(spark):
+    configure(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+
+
 def test_rows_without_a_partner_are_dropped_before_they_are_shuffled(spark, tmp_path):
     spark.range(1000).withColumn("text", F.col("id").cast("string")).write.parquet(f"{tmp_path}/texts")
     spark.range(50).withColumn("mark", F.col("id") % 3).write.parquet(f"{tmp_path}/marks")
