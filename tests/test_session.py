@@ -50,3 +50,11 @@ def test_rows_without_a_partner_are_dropped_before_they_are_shuffled(spark, tmp_
         assert joined.count() == 34
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_tables_are_written_with_zstandard(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    configure(spark).range(10).coalesce(1).write.parquet(f"{tmp_path}/t")
+    (file,) = (tmp_path / "t").glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
