@@ -24,6 +24,7 @@ from starloom.plans.star import (
     load_customer_dimension,
     load_fact,
     load_product_history,
+    upsert_fact,
 )
 from starloom.sources import feeds
 from starloom.sources.tables import Lakehouse
@@ -48,11 +49,11 @@ def audited_load(lake: Lakehouse, rows: DataFrame, since) -> DataFrame:
     # What the load overwrites has to be looked at before, and kept.
     before = fact.groupBy(year).agg(F.count(F.lit(1)).alias("orders_before")).checkpoint()
     old_files = stored_files(fact, year).withColumn("side", F.lit(1)).checkpoint()
-    new_year = rows.select("order_id", F.col(year).alias("_new_year"))
-    moved = fact.select("order_id", year).join(new_year, "order_id").where(~F.col(year).eqNullSafe(F.col("_new_year")))
-    left = moved.groupBy(year).agg(F.count(F.lit(1)).alias("left_orders")).checkpoint()
-
-    load_fact(lake, rows, FACT_KEYS_LATEST, unique=True)
+    with lake.set_aside(rows, "gold", FACT_ORDERS) as stored:
+        new_year = stored.select("order_id", F.col(year).alias("_new_year"))
+        moved = fact.select("order_id", year).join(new_year, "order_id").where(~F.col(year).eqNullSafe(F.col("_new_year")))
+        left = moved.groupBy(year).agg(F.count(F.lit(1)).alias("left_orders")).checkpoint()
+        upsert_fact(lake, stored, FACT_KEYS_LATEST)
 
     fact = lake.read("gold", FACT_ORDERS)
     after = fact.groupBy(year).agg(

@@ -144,3 +144,19 @@ def test_fact_upsert_moves_rows_out_of_the_null_year(spark):
     later = spark.createDataFrame([("O1", "A", "P1", 1.0, t2, 2024)], schema)
     fact = load_fact(lake, fact_rows(later, dim, current), ["order_id"])
     assert sorted((r.order_id, r.year) for r in fact.collect()) == [("O1", 2024), ("O2", 2023)]
+
+
+def test_a_later_fact_load_computes_its_rows_once(spark):
+    lake = new_lakehouse(spark, "test")
+    columns = "order_id string, year int, _file_time int"
+    load_fact(lake, spark.createDataFrame([("a", 2020, 1), ("b", 2021, 1)], columns), ["order_id"], unique=True)
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        made.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("a", 2021, 2), ("c", 2020, 2)]).map(counted)
+    fact = load_fact(lake, spark.createDataFrame(rows, columns), ["order_id"], unique=True)
+    assert sorted(map(tuple, fact.collect())) == [("a", 2021, 2), ("b", 2021, 1), ("c", 2020, 2)]
+    assert made.value == 2
