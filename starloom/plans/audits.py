@@ -82,10 +82,10 @@ def orders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     raw = feeds.orders(spark, folder)
     flagged = _with_lookup_flags(spark, folder, raw).withColumn("reasons", quarantine_reasons(raw))
     failed = F.size("reasons") > 0
-    lake.write(flagged.filter(~failed).select(*raw.columns), "silver", "orders_passed")
-    return lake.write(
-        flagged.filter(failed).select(*raw.columns, "reasons"), "silver", "orders_quarantine"
-    )
+    # Both tables take rows from the same checks, which join every order with both lookups.
+    with lake.set_aside(flagged.select(*raw.columns, "reasons"), "silver", "orders_quarantine") as checked:
+        lake.write(checked.filter(~failed).select(*raw.columns), "silver", "orders_passed")
+        return lake.write(checked.filter(failed), "silver", "orders_quarantine")
 
 
 def orders_reassigned_customers(spark: SparkSession, folder: str) -> DataFrame:
